@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracerlake.plans import reports
+from tracerlake.plans import analytics, reports, table_health
 from tracerlake.session import configure
 from tracerlake.sources import warehouse as wh
 
@@ -101,3 +101,122 @@ def accredited_sites_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def organization_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _wh(spark, base_dir)
     return reports.organization_rollup(w.hco_details, w.observation_summary, ENV)
+
+
+# --- analytics ---------------------------------------------------------------
+
+def question_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.question_compliance(_wh(spark, base_dir).observation_details)
+
+
+def observation_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.observation_compliance(_wh(spark, base_dir).observation_details)
+
+
+def site_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.site_compliance(w.observation_details, w.observation_headers,
+                                     w.tracer_details)
+
+
+def program_monthly_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.program_monthly_observations(w.observation_headers, w.tracer_details)
+
+
+def program_monthly_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.program_monthly_compliance(w.observation_details,
+                                                w.observation_headers, w.tracer_details)
+
+
+def observation_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.observation_rate_quantiles(w.observation_details,
+                                                w.observation_headers, w.tracer_details)
+
+
+def daily_observation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.daily_observation_counts(_wh(spark, base_dir).observation_headers)
+
+
+def daily_distinct_observations_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.daily_distinct_observations_approx(
+        _wh(spark, base_dir).observation_headers)
+
+
+def response_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.response_distribution(_wh(spark, base_dir).observation_details)
+
+
+def header_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.header_lateness_profile(_wh(spark, base_dir).observation_headers)
+
+
+def orphan_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.orphan_answers(w.observation_details, w.observation_headers)
+
+
+def tracer_observation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.tracer_observation_counts(w.observation_headers, w.tracer_details)
+
+
+def unknown_tracer_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.unknown_tracer_headers(w.observation_headers, w.tracer_details)
+
+
+def top_tracers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_tracers(_wh(spark, base_dir).observation_headers)
+
+
+def program_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.program_name_conflicts(w.programs, w.observation_summary)
+
+
+def program_license_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.program_license_counts(_wh(spark, base_dir).observation_summary)
+
+
+def near_published_tracers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.near_published_tracers(_wh(spark, base_dir).tracer_details)
+
+
+def summary_tracer_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return analytics.summary_tracer_coverage(w.observation_summary, w.tracer_details)
+
+
+# --- table health ------------------------------------------------------------
+
+def _six(w: wh.Warehouse) -> dict:
+    return {name: w.table(name) for name in (
+        "programs", "hco_details", "tracer_details", "observation_summary",
+        "observation_headers", "observation_details")}
+
+
+def current_observation_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_health.current_observation_headers(_wh(spark, base_dir).observation_headers)
+
+
+def current_hco_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_health.current_hco_details(_wh(spark, base_dir).hco_details)
+
+
+def current_programs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_health.current_programs(_wh(spark, base_dir).programs)
+
+
+def duplicate_header_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_health.duplicate_header_rows(_wh(spark, base_dir).observation_headers)
+
+
+def environment_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_health.environment_row_counts(_six(_wh(spark, base_dir)))
+
+
+def not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return table_health.not_null_violations(_six(_wh(spark, base_dir)))
