@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracerlake.plans import analytics, reports, table_health
+from tracerlake.plans import analytics, landing, reports, table_health
 from tracerlake.session import configure
 from tracerlake.sources import warehouse as wh
 
@@ -220,3 +220,39 @@ def environment_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_health.not_null_violations(_six(_wh(spark, base_dir)))
+
+
+# --- landed responses ----------------------------------------------------------
+
+def decode_summary_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.decode_summary_pages(_wh(spark, base_dir).summary_responses)
+
+
+def summary_snapshot_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.summary_snapshot_status(_wh(spark, base_dir).summary_responses)
+
+
+def summary_rejected_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.summary_rejected_pages(_wh(spark, base_dir).summary_responses)
+
+
+def split_details_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.split_details_headers(_wh(spark, base_dir).details_responses)
+
+
+def split_details_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.split_details_answers(_wh(spark, base_dir).details_responses)
+
+
+def details_rejected_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.details_rejected_responses(_wh(spark, base_dir).details_responses)
+
+
+def response_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return landing.response_envelopes(w.summary_responses, w.details_responses)
+
+
+def undeclared_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = _wh(spark, base_dir)
+    return landing.undeclared_keys(w.summary_responses, w.details_responses)
