@@ -174,3 +174,152 @@ def summary_page_valid(r):
         if p is not None:
             return False, "bad_element", p
     return True, None, None
+
+
+# --- settings documents ----------------------------------------------------------
+
+STRUCTURE = {
+    "gcp": {"project_id": "str", "dataset_id": "str", "location": "str",
+            "batch_size": "int", "timeout_seconds": "int",
+            "bigquery": {"dataset_retention_days": "int", "partition_expiration_days": "int",
+                         "default_clustering_fields": "list", "environment": "str"}},
+    "survey_api": {"cloud_functions": {"auth_function_url": "str",
+                                       "summary_function_url": "str",
+                                       "details_function_url": "str"}},
+}
+
+
+def py_type(v):
+    if isinstance(v, bool):
+        return "bool"
+    if isinstance(v, int):
+        return "int" if INT_MIN <= v <= INT_MAX else "float"
+    return {str: "str", float: "float", list: "list", dict: "dict",
+            type(None): "NoneType"}[type(v)]
+
+
+def usable(doc):
+    return isinstance(doc, dict)
+
+
+def structure(doc, spec=STRUCTURE, prefix=""):
+    out = []
+    for key, expected in spec.items():
+        path = f"{prefix}.{key}" if prefix else key
+        if key not in doc:
+            out.append((path, f"Missing required key: {path}", None, None))
+            continue
+        v = doc[key]
+        if isinstance(expected, dict):
+            if not isinstance(v, dict):
+                out.append((path, f"Invalid type for {path}: expected dict", None, None))
+                continue
+            out.extend(structure(v, expected, path))
+        else:
+            actual = py_type(v)
+            ok = actual == expected or (expected == "int" and actual == "bool")
+            if not ok:
+                out.append((path, f"Invalid type for {path}: expected {expected}, got {actual}",
+                            expected, actual))
+    return out
+
+
+def values(doc):
+    gcp = doc.get("gcp")
+    b = gcp.get("bigquery") if isinstance(gcp, dict) else None
+    b = b if isinstance(b, dict) else {}
+    out = []
+    d = b.get("partition_expiration_days")
+    num = None
+    if isinstance(d, bool):
+        num = float(d)
+    elif isinstance(d, (int, float)):
+        num = float(d)
+    if num is None or not (1 <= num <= 365):
+        out.append((1, "partition_expiration_days must be between 1 and 365"))
+    env = b.get("environment")
+    if not (isinstance(env, str) and env in ("production", "development", "testing")):
+        out.append((2, "environment must be one of: production, development, testing"))
+    f = b.get("default_clustering_fields")
+    if not (isinstance(f, (list, str)) and 1 <= len(f) <= 4):
+        out.append((3, "default_clustering_fields must have 1-4 fields"))
+    return out
+
+
+def verdict(body):
+    doc = parse(body)
+    if not usable(doc):
+        return ["Unparsable document"]
+    s = structure(doc)
+    if s:
+        return [m for _, m, _, _ in s]
+    return [m for _, m in values(doc)]
+
+
+def required_variables(body):
+    doc = parse(body)
+    names = []
+    for path, name in (("gcp.project_id", "Project ID"), ("gcp.dataset_id", "Dataset ID"),
+                       ("gcp.bigquery.environment", "Environment")):
+        cur, ok = doc, True
+        for part in path.split("."):
+            if not isinstance(cur, dict):
+                ok = False
+                break
+            cur = cur.get(part)
+        if not ok or not cur:
+            names.append(name)
+    return names
+
+
+def request_message(handler, body):
+    try:
+        doc = json.loads(body) if body is not None else None
+        valid = body is not None
+    except ValueError:
+        doc, valid = None, False
+    empty = not valid or doc == {} or doc == []
+    keys = set(doc) if isinstance(doc, dict) else set()
+    if handler == "summary":
+        return "Missing required authentication headers" if empty or "auth_headers" not in keys else None
+    if handler == "details":
+        if empty:
+            return "Missing request data"
+        for f in ("auth_headers", "site_ids", "from_date", "thru_date"):
+            if f not in keys:
+                return f"Missing required field: {f}"
+    return None
+
+
+def scope_slices(request_id, handler, body):
+    if handler != "details":
+        return []
+    doc = parse(body)
+    if not isinstance(doc, dict):
+        return []
+    for k in ("auth_headers", "site_ids", "from_date", "thru_date"):
+        if doc.get(k) is None:
+            return []
+    s, f, t = doc["site_ids"], doc["from_date"], doc["thru_date"]
+    if not all(isinstance(x, str) for x in (s, f, t)):
+        return []
+    sites = []
+    for piece in s.split(","):
+        piece = piece.strip(" \t\n\r\f\v")
+        if not DIGITS.fullmatch(piece) or not (INT_MIN <= int(piece) <= INT_MAX):
+            return []
+        sites.append(int(piece))
+    try:
+        if not (re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", f) and
+                re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t)):
+            return []
+        d0, d1 = dt.date.fromisoformat(f), dt.date.fromisoformat(t)
+    except ValueError:
+        return []
+    out = []
+    for site in sorted(set(sites)):
+        d = d0
+        while d <= d1:
+            out.append((request_id, site, d))
+            d += dt.timedelta(days=1)
+    return out

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracerlake.plans import analytics, landing, reports, table_health
+from tracerlake.plans import analytics, landing, reports, table_health, validation
 from tracerlake.session import configure
 from tracerlake.sources import warehouse as wh
 
@@ -256,3 +256,38 @@ def response_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 def undeclared_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _wh(spark, base_dir)
     return landing.undeclared_keys(w.summary_responses, w.details_responses)
+
+
+# --- settings documents and handler requests -------------------------------------
+
+
+def settings_structure_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.settings_structure_errors(_wh(spark, base_dir).settings_docs)
+
+
+def settings_type_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.settings_type_errors(_wh(spark, base_dir).settings_docs)
+
+
+def settings_value_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.settings_value_errors(_wh(spark, base_dir).settings_docs)
+
+
+def settings_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.settings_verdicts(_wh(spark, base_dir).settings_docs)
+
+
+def settings_required_variables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.settings_required_variables(_wh(spark, base_dir).settings_docs)
+
+
+def settings_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.settings_error_counts(_wh(spark, base_dir).settings_docs)
+
+
+def request_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.request_checks(_wh(spark, base_dir).function_requests)
+
+
+def request_scope_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.request_scope_slices(_wh(spark, base_dir).function_requests)
