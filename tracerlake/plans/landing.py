@@ -82,7 +82,12 @@ def summary_snapshot_status(responses: DataFrame) -> DataFrame:
 
 def summary_rejected_pages(responses: DataFrame) -> DataFrame:
     """The refresh job's quarantine: every page that cannot load, with the reason."""
-    pages = summary_pages(responses).where(~F.col("valid"))
+    return rejected_pages(summary_pages(responses))
+
+
+def rejected_pages(pages: DataFrame) -> DataFrame:
+    """Invalid pages of ``summary_pages`` output with reason and first problem."""
+    pages = pages.where(~F.col("valid"))
     reason = (F.when(F.col("state").isin("unparsable", "missing", "null", "not_array"),
                      F.col("state"))
               .otherwise(F.lit("bad_element")))

@@ -291,3 +291,15 @@ def request_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def request_scope_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.request_scope_slices(_wh(spark, base_dir).function_requests)
+
+
+# --- layout ------------------------------------------------------------------------
+
+def header_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the headers day-partitioned under the shared folder and report it."""
+    from tracerlake.plans import maintenance
+    from tracerlake.session import new_run_dir
+
+    path = new_run_dir(spark, "header-days") + "/observation_headers"
+    maintenance.write_day_partitioned(_wh(spark, base_dir).observation_headers, path)
+    return maintenance.day_partition_report(spark, path)
