@@ -53,7 +53,8 @@ def is_array(v: Column) -> Column:
 
 def member(v: Column, key: str) -> Column:
     """The value under a top-level key, as a variant; null when absent."""
-    return F.try_element_at(as_map(v), F.lit(key))
+    quoted = key.replace("\\", "\\\\").replace("'", "\\'")
+    return F.try_variant_get(v, f"$['{quoted}']", "variant")
 
 
 def as_map(v: Column) -> Column:
@@ -82,11 +83,17 @@ def array_state(doc: Column, key: str) -> Column:
             .otherwise(F.lit("items")))
 
 
-def _decode_value(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, invalid) for one field; absent and JSON null are valid nulls."""
-    t = json_type(v)
+def _field_parts(m: Column, name: str) -> Column:
+    """The raw value of one field with its JSON type and text, computed once."""
+    v = F.try_element_at(m, F.lit(name))
+    return F.struct(v.alias("v"), json_type(v).alias("t"),
+                    F.try_variant_get(v, "$", "string").alias("text"))
+
+
+def _decode_value(p: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(value, invalid) from ``_field_parts``; absent and JSON null are valid nulls."""
+    v, t, text = p["v"], p["t"], p["text"]
     present = v.isNotNull() & (t != "VOID")
-    text = F.try_variant_get(v, "$", "string")
     if isinstance(dtype, T.LongType):
         from_int = F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
         from_text = F.when((t == "STRING") & text.rlike(DIGITS), text.try_cast("bigint"))
@@ -105,37 +112,41 @@ def _decode_value(v: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, invalid
 
 
-def decode_element(e: Column, fields: Sequence[tuple[str, T.DataType]],
-                   keep_keys: bool = False) -> Column:
-    """Decode one array element against declared fields.
+def decode_array(doc: Column, key: str, fields: Sequence[tuple[str, T.DataType]],
+                 keep_keys: bool = False) -> Column:
+    """Every element of a top-level array, decoded; null when not an array.
+
+    Each element becomes a struct of the decoded fields (invalid ones null)
+    and ``problem``: null for a clean element, else 'not_object',
+    'unknown_key' (a key outside the declared set, case-sensitive) or
+    'bad_value:<field>' for the first invalid field in column order. With
+    ``keep_keys`` the struct also carries ``keys``, the element's own keys,
+    so callers can tell an absent key from a JSON null.
 
-    Returns a struct of the decoded fields (invalid ones null) and
-    ``problem``: null for a clean element, else 'not_object', 'unknown_key'
-    (a key outside the declared set, case-sensitive) or 'bad_value:<field>'
-    for the first invalid field in column order. With ``keep_keys`` the
-    struct also carries ``keys``, the element's own keys, so callers can
-    tell an absent key from a JSON null.
+    Decoding runs in stages over the array so that each element's object map
+    and each field's type and text are computed once.
     """
-    m = as_map(e)
     declared = F.array(*[F.lit(n) for n, _ in fields])
-    unknown = F.coalesce(F.size(F.array_except(F.map_keys(m), declared)) > 0, F.lit(False))
-    values, bad = [], []
-    for name, dtype in fields:
-        value, invalid = _decode_value(F.try_element_at(m, F.lit(name)), dtype)
-        values.append(value.cast(dtype).alias(name))
-        bad.append(F.when(invalid, F.lit(f"bad_value:{name}")))
-    problem = (F.when(~is_object(e), F.lit("not_object"))
-               .when(unknown, F.lit("unknown_key"))
-               .otherwise(F.coalesce(*bad)))
-    extra = [F.map_keys(m).alias("keys")] if keep_keys else []
-    return F.struct(*values, problem.alias("problem"), *extra)
-
-
-def decode_array(doc: Column, key: str, fields: Sequence[tuple[str, T.DataType]],
-                 keep_keys: bool = False) -> Column:
-    """Every element of a top-level array, decoded; null when not an array."""
-    return F.transform(as_array(member(doc, key)),
-                       lambda e: decode_element(e, fields, keep_keys))
+    objects = F.transform(as_array(member(doc, key)), lambda e: F.struct(
+        as_map(e).alias("m"), is_object(e).alias("obj")))
+    parts = F.transform(objects, lambda x: F.struct(
+        x["obj"].alias("obj"), F.map_keys(x["m"]).alias("keys"),
+        *[_field_parts(x["m"], n).alias(n) for n, _ in fields]))
+
+    def decode(x):
+        values, bad = [], []
+        for name, dtype in fields:
+            value, invalid = _decode_value(x[name], dtype)
+            values.append(value.cast(dtype).alias(name))
+            bad.append(F.when(invalid, F.lit(f"bad_value:{name}")))
+        unknown = F.coalesce(F.size(F.array_except(x["keys"], declared)) > 0, F.lit(False))
+        problem = (F.when(~x["obj"], F.lit("not_object"))
+                   .when(unknown, F.lit("unknown_key"))
+                   .otherwise(F.coalesce(*bad)))
+        extra = [x["keys"].alias("keys")] if keep_keys else []
+        return F.struct(*values, problem.alias("problem"), *extra)
+
+    return F.transform(parts, decode)
 
 
 def first_problem(decoded: Column) -> Column:

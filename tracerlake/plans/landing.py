@@ -40,8 +40,10 @@ def summary_pages(responses: DataFrame) -> DataFrame:
     A page is valid when its body is an object whose ``observation_summary``
     is an array (empty allowed) and every element decodes cleanly.
     """
-    doc = J.parse(F.col("body"))
-    pages = responses.select(
+    parsed = responses.select("response_id", "snapshot_no", "page_no", "environment",
+                              "received_at", J.parse(F.col("body")).alias("doc"))
+    doc = F.col("doc")
+    pages = parsed.select(
         "response_id", "snapshot_no", "page_no", "environment", "received_at",
         J.array_state(doc, SUMMARY_ARRAY).alias("state"),
         J.decode_array(doc, SUMMARY_ARRAY, SUMMARY_FIELDS).alias("elements"))
@@ -106,8 +108,10 @@ def details_checked(responses: DataFrame) -> DataFrame:
     ``accepted`` and the first ``reason`` for a rejection: 'unparsable',
     'not_array', 'bad_header', 'missing_required' or 'bad_answer'.
     """
-    doc = J.parse(F.col("body"))
-    base = responses.select(
+    parsed = responses.select("response_id", "environment", "received_at",
+                              J.parse(F.col("body")).alias("doc"))
+    doc = F.col("doc")
+    base = parsed.select(
         "response_id", "environment", "received_at",
         J.array_state(doc, HEADERS_ARRAY).alias("header_state"),
         J.array_state(doc, ANSWERS_ARRAY).alias("answer_state"),
@@ -169,10 +173,10 @@ def accepted_answer_rows(checked: DataFrame) -> DataFrame:
 
 def split_details_headers(responses: DataFrame) -> DataFrame:
     """Every header element of every response carrying a header array, decoded."""
-    doc = J.parse(F.col("body"))
-    rows = responses.select(
+    rows = responses.select("response_id", "environment",
+                            J.parse(F.col("body")).alias("doc")).select(
         "response_id", "environment",
-        J.decode_array(doc, HEADERS_ARRAY, HEADER_FIELDS).alias("elements"))
+        J.decode_array(F.col("doc"), HEADERS_ARRAY, HEADER_FIELDS).alias("elements"))
     return (rows.select("response_id", "environment",
                         F.posexplode("elements").alias("position", "e"))
             .select("response_id", F.col("position").cast("int").alias("position"),
@@ -182,10 +186,10 @@ def split_details_headers(responses: DataFrame) -> DataFrame:
 
 def split_details_answers(responses: DataFrame) -> DataFrame:
     """Every answer element of every response carrying an answer array, decoded."""
-    doc = J.parse(F.col("body"))
-    rows = responses.select(
+    rows = responses.select("response_id", "environment",
+                            J.parse(F.col("body")).alias("doc")).select(
         "response_id", "environment",
-        J.decode_array(doc, ANSWERS_ARRAY, ANSWER_FIELDS).alias("elements"))
+        J.decode_array(F.col("doc"), ANSWERS_ARRAY, ANSWER_FIELDS).alias("elements"))
     return (rows.select("response_id", "environment",
                         F.posexplode("elements").alias("position", "e"))
             .select("response_id", F.col("position").cast("int").alias("position"),
@@ -205,7 +209,8 @@ def response_envelopes(summary_responses: DataFrame,
                        details_responses: DataFrame) -> DataFrame:
     """State and length of every array each landed body should carry."""
     def arrays(df, source, names):
-        doc = J.parse(F.col("body"))
+        df = df.select("response_id", J.parse(F.col("body")).alias("doc"))
+        doc = F.col("doc")
         entries = F.array(*[F.struct(
             F.lit(n).alias("array_name"), J.array_state(doc, n).alias("state"),
             F.size(J.as_array(J.member(doc, n))).alias("n")) for n in names])
@@ -229,7 +234,8 @@ def undeclared_keys(summary_responses: DataFrame, details_responses: DataFrame)
             F.coalesce(F.map_keys(J.as_map(e)), F.array().cast("array<string>")), allowed)
 
     def keys(df, names):
-        doc = J.parse(F.col("body"))
+        df = df.select("response_id", J.parse(F.col("body")).alias("doc"))
+        doc = F.col("doc")
         per_array = F.array(*[F.struct(
             F.lit(n).alias("array_name"),
             F.transform(J.as_array(J.member(doc, n)), extra_keys(n)).alias("extra"))

@@ -75,74 +75,90 @@ def _at(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, "$." + path, "variant")
 
 
-def structure_errors(doc: Column) -> Column:
-    """array<struct<path, message, expected, actual>> in path order.
+def _paths(nodes=SETTINGS_STRUCTURE, prefix=""):
+    """(path, expected type, is section) for every node, in validation order."""
+    for node in nodes:
+        path = f"{prefix}.{node[0]}" if prefix else node[0]
+        yield path, node[1], len(node) == 3
+        if len(node) == 3:
+            yield from _paths(node[2], path)
+
+
+PATHS = list(_paths())
+
+
+def _type_col(path: str) -> str:
+    return "type_" + path.replace(".", "__")
+
+
+def _typed(docs: DataFrame) -> DataFrame:
+    """Documents with the parsed body and the JSON type of every settings path.
+
+    Each path's type is computed once here; the checks below only compare
+    these columns.
+    """
+    parsed = docs.select("doc_id", J.parse(F.col("body")).alias("doc"))
+    doc = F.col("doc")
+    return parsed.select("doc_id", "doc", J.is_object(doc).alias("usable"),
+                         *[python_type_name(_at(doc, p)).alias(_type_col(p))
+                           for p, _, _ in PATHS])
+
+
+def structure_errors() -> Column:
+    """array<struct<path, message, expected, actual>> in path order, over ``_typed``.
 
     A missing key or a section that is not an object hides its children.
     """
     entries = []
-
-    def walk(nodes, parent_path, parent_ok):
-        for node in nodes:
-            key, expected = node[0], node[1]
-            path = f"{parent_path}.{key}" if parent_path else key
-            v = _at(doc, path)
-            actual = python_type_name(v)
-            missing = parent_ok & v.isNull()
-            if len(node) == 3:
-                bad = parent_ok & v.isNotNull() & (actual != "dict")
-                entries.append(F.when(missing, F.struct(
-                    F.lit(path).alias("path"), F.lit(f"Missing required key: {path}").alias("message"),
-                    F.lit(None).cast("string").alias("expected"),
-                    F.lit(None).cast("string").alias("actual")))
-                    .when(bad, F.struct(
-                        F.lit(path).alias("path"),
-                        F.lit(f"Invalid type for {path}: expected dict").alias("message"),
-                        F.lit(None).cast("string").alias("expected"),
-                        F.lit(None).cast("string").alias("actual"))))
-                walk(node[2], path, parent_ok & (actual == "dict"))
-            else:
-                bad = parent_ok & v.isNotNull() & ~_type_ok(actual, expected)
-                entries.append(F.when(missing, F.struct(
-                    F.lit(path).alias("path"), F.lit(f"Missing required key: {path}").alias("message"),
-                    F.lit(None).cast("string").alias("expected"),
-                    F.lit(None).cast("string").alias("actual")))
-                    .when(bad, F.struct(
-                        F.lit(path).alias("path"),
-                        F.concat(F.lit(f"Invalid type for {path}: expected {expected}, got "),
-                                 actual).alias("message"),
-                        F.lit(expected).alias("expected"), actual.alias("actual"))))
-
-    walk(SETTINGS_STRUCTURE, "", J.is_object(doc))
+    ok = {"": F.col("usable")}
+    none = F.lit(None).cast("string")
+    for path, expected, section in PATHS:
+        parent = path.rsplit(".", 1)[0] if "." in path else ""
+        actual = F.col(_type_col(path))
+        parent_ok = ok[parent]
+        missing = parent_ok & actual.isNull()
+        if section:
+            ok[path] = parent_ok & (actual == "dict")
+            bad = parent_ok & actual.isNotNull() & (actual != "dict")
+            message = F.lit(f"Invalid type for {path}: expected dict")
+            exp, act = none, none
+        else:
+            bad = parent_ok & actual.isNotNull() & ~_type_ok(actual, expected)
+            message = F.concat(F.lit(f"Invalid type for {path}: expected {expected}, got "),
+                               actual)
+            exp, act = F.lit(expected), actual
+        entries.append(
+            F.when(missing, F.struct(F.lit(path).alias("path"),
+                                     F.lit(f"Missing required key: {path}").alias("message"),
+                                     none.alias("expected"), none.alias("actual")))
+            .when(bad, F.struct(F.lit(path).alias("path"), message.alias("message"),
+                                exp.alias("expected"), act.alias("actual"))))
     return F.array_compact(F.array(*entries))
 
 
-def value_errors(doc: Column) -> Column:
-    """array<struct<rule, message>> for the three value rules, in rule order.
+def value_errors() -> Column:
+    """array<struct<rule, message>> for the three value rules, over ``_typed``.
 
     The warehouse section counts as empty when it or its parent is not an
     object, so every rule fails there.
     """
-    section_ok = python_type_name(_at(doc, "gcp")) == "dict"
-    b_ok = F.coalesce(section_ok & (python_type_name(_at(doc, "gcp.bigquery")) == "dict"),
-                      F.lit(False))
-
-    def leaf(name):
-        return F.when(b_ok, _at(doc, f"gcp.bigquery.{name}"))
-
-    days = leaf("partition_expiration_days")
-    dt_ = python_type_name(days)
+    doc = F.col("doc")
+    b_ok = F.coalesce((F.col(_type_col("gcp")) == "dict")
+                      & (F.col(_type_col("gcp.bigquery")) == "dict"), F.lit(False))
+    days_path = "gcp.bigquery.partition_expiration_days"
+    days, dt_ = _at(doc, days_path), F.col(_type_col(days_path))
     number = (F.when(dt_ == "bool", F.try_variant_get(days, "$", "boolean").cast("double"))
               .when(dt_.isin("int", "float"), F.try_variant_get(days, "$", "double")))
-    rule1 = F.coalesce(number.between(1, 365), F.lit(False))
-    env = leaf("environment")
-    rule2 = F.coalesce((python_type_name(env) == "str")
-                       & F.try_variant_get(env, "$", "string").isin(*ENVIRONMENTS), F.lit(False))
-    fields = leaf("default_clustering_fields")
-    ft = python_type_name(fields)
+    rule1 = b_ok & F.coalesce(number.between(1, 365), F.lit(False))
+    env_path = "gcp.bigquery.environment"
+    rule2 = b_ok & F.coalesce((F.col(_type_col(env_path)) == "str")
+                              & F.try_variant_get(_at(doc, env_path), "$", "string")
+                              .isin(*ENVIRONMENTS), F.lit(False))
+    f_path = "gcp.bigquery.default_clustering_fields"
+    fields, ft = _at(doc, f_path), F.col(_type_col(f_path))
     n = (F.when(ft == "list", F.size(J.as_array(fields)))
          .when(ft == "str", F.length(F.try_variant_get(fields, "$", "string"))))
-    rule3 = F.coalesce(n.between(1, 4), F.lit(False))
+    rule3 = b_ok & F.coalesce(n.between(1, 4), F.lit(False))
     return F.array_compact(F.array(
         F.when(~rule1, F.struct(F.lit(1).alias("rule"), F.lit(EXPIRATION_MESSAGE).alias("message"))),
         F.when(~rule2, F.struct(F.lit(2).alias("rule"), F.lit(ENVIRONMENT_MESSAGE).alias("message"))),
@@ -150,10 +166,8 @@ def value_errors(doc: Column) -> Column:
 
 
 def _checked(docs: DataFrame) -> DataFrame:
-    doc = J.parse(F.col("body"))
-    return docs.select("doc_id", J.is_object(doc).alias("usable"),
-                       structure_errors(doc).alias("structure"),
-                       value_errors(doc).alias("values"))
+    return _typed(docs).select("doc_id", "usable", structure_errors().alias("structure"),
+                               value_errors().alias("values"))
 
 
 def settings_structure_errors(docs: DataFrame) -> DataFrame:
@@ -218,7 +232,8 @@ def _truthy(v: Column) -> Column:
 
 def settings_required_variables(docs: DataFrame) -> DataFrame:
     """Documents missing a non-empty value that table creation needs."""
-    doc = J.parse(F.col("body"))
+    docs = docs.select("doc_id", J.parse(F.col("body")).alias("doc"))
+    doc = F.col("doc")
     usable = J.is_object(doc)
 
     def reachable(path):
@@ -250,8 +265,9 @@ def request_checks(requests: DataFrame) -> DataFrame:
     A body is empty when null, not valid JSON, ``{}`` or ``[]``; a JSON value
     other than an object has no keys; a key holding null is present.
     """
-    body = F.col("body")
-    doc = J.parse(body)
+    requests = requests.select("request_id", "handler", "body",
+                               J.parse(F.col("body")).alias("doc"))
+    body, doc = F.col("body"), F.col("doc")
     raw_keys = F.json_object_keys(body)
     valid = doc.isNotNull() | raw_keys.isNotNull()
     keys = F.coalesce(F.map_keys(J.as_map(doc)), raw_keys, F.array().cast("array<string>"))
@@ -278,7 +294,8 @@ def request_scope_slices(requests: DataFrame) -> DataFrame:
     Every distinct listed site meets every day from ``from_date`` through
     ``thru_date``; a request with a malformed site list or date gives none.
     """
-    doc = J.parse(F.col("body"))
+    requests = requests.select("request_id", "handler", J.parse(F.col("body")).alias("doc"))
+    doc = F.col("doc")
 
     def text(key):
         v = J.member(doc, key)
