@@ -52,17 +52,20 @@ REQUIRED_VARIABLES = (("gcp.project_id", "Project ID"), ("gcp.dataset_id", "Data
                       ("gcp.bigquery.environment", "Environment"))
 
 
+# Python type names of JSON values, keyed by the leading word of the variant
+# type: integers beyond 64 bits load as DECIMAL or DOUBLE and so count as float.
+PYTHON_TYPES = {
+    "STRING": "str", "TINYINT": "int", "SMALLINT": "int", "INT": "int", "BIGINT": "int",
+    "BOOLEAN": "bool", "DECIMAL": "float", "DOUBLE": "float", "FLOAT": "float",
+    "ARRAY": "list", "OBJECT": "dict", "VOID": "NoneType",
+}
+
+
 def python_type_name(v: Column) -> Column:
     """The Python type name a JSON value loads as: str, int, float, bool,
-    list, dict or NoneType. Integers beyond 64 bits count as float."""
-    t = J.json_type(v)
-    return (F.when(t == "STRING", F.lit("str"))
-            .when(t.isin(*J.INTEGER_TYPES), F.lit("int"))
-            .when(t == "BOOLEAN", F.lit("bool"))
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("float"))
-            .when(t.startswith("ARRAY"), F.lit("list"))
-            .when(t.startswith("OBJECT"), F.lit("dict"))
-            .when(t == "VOID", F.lit("NoneType")))
+    list, dict or NoneType; null when the value is absent."""
+    names = F.create_map(*[F.lit(x) for kv in PYTHON_TYPES.items() for x in kv])
+    return F.try_element_at(names, F.regexp_extract(J.json_type(v), "^[A-Z]+", 0))
 
 
 def _type_ok(actual: Column, expected: str) -> Column:
@@ -185,16 +188,16 @@ def settings_structure_errors(docs: DataFrame) -> DataFrame:
 
 def settings_type_errors(docs: DataFrame) -> DataFrame:
     """Leaf type errors only, with the expected and actual type names."""
-    c = _checked(docs).where("usable")
-    return (c.select("doc_id", F.explode("structure").alias("e"))
-            .where(F.col("e.actual").isNotNull())
+    c = _checked(docs)
+    leaf = F.filter("structure", lambda e: e["actual"].isNotNull())
+    return (c.select("doc_id", F.explode(F.when(F.col("usable"), leaf)).alias("e"))
             .select("doc_id", "e.path", "e.expected", "e.actual", "e.message"))
 
 
 def settings_value_errors(docs: DataFrame) -> DataFrame:
     """(doc_id, rule, message) for each failed value rule of a usable document."""
-    c = _checked(docs).where("usable")
-    return (c.select("doc_id", F.explode("values").alias("e"))
+    c = _checked(docs)
+    return (c.select("doc_id", F.explode(F.when(F.col("usable"), F.col("values"))).alias("e"))
             .select("doc_id", F.col("e.rule").cast("int").alias("rule"),
                     F.col("e.message").alias("message")))
 
