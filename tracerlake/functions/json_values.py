@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,3 +158,30 @@ def first_problem(decoded: Column) -> Column:
 def all_clean(decoded: Column) -> Column:
     """True when every decoded element is clean (an empty array is clean)."""
     return F.forall(decoded, lambda d: d["problem"].isNull())
+
+
+def decode_rows(df: DataFrame, element: str, fields: Sequence[tuple[str, T.DataType]],
+                keep: Sequence[str]) -> DataFrame:
+    """Decode one element per row (a variant column), as ``decode_array`` does
+    per array element, keeping the ``keep`` columns.
+
+    Runs as plain projections, which Spark compiles, rather than as lambdas
+    inside higher-order functions; use it when the elements are exploded
+    anyway.
+    """
+    keep = list(keep)
+    e = F.col(element)
+    s1 = df.select(*keep, as_map(e).alias("_m"), is_object(e).alias("_obj"))
+    s2 = s1.select(*keep, "_obj", F.map_keys("_m").alias("_keys"),
+                   *[_field_parts(F.col("_m"), n).alias(f"_p_{n}") for n, _ in fields])
+    declared = F.array(*[F.lit(n) for n, _ in fields])
+    values, bad = [], []
+    for name, dtype in fields:
+        value, invalid = _decode_value(F.col(f"_p_{name}"), dtype)
+        values.append(value.cast(dtype).alias(name))
+        bad.append(F.when(invalid, F.lit(f"bad_value:{name}")))
+    unknown = F.coalesce(F.size(F.array_except(F.col("_keys"), declared)) > 0, F.lit(False))
+    problem = (F.when(~F.col("_obj"), F.lit("not_object"))
+               .when(unknown, F.lit("unknown_key"))
+               .otherwise(F.coalesce(*bad)))
+    return s2.select(*keep, *values, problem.alias("problem"))

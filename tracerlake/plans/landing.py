@@ -56,11 +56,11 @@ def summary_pages(responses: DataFrame) -> DataFrame:
 
 def decode_summary_pages(responses: DataFrame) -> DataFrame:
     """Every element of every page that carries an array, decoded, with its problem."""
-    pages = summary_pages(responses).where(F.col("elements").isNotNull())
-    return (pages.select("response_id", F.posexplode("elements").alias("position", "e"))
-            .select("response_id", F.col("position").cast("int").alias("position"),
-                    *[F.col(f"e.{n}").alias(n) for n in SUMMARY_LOAD_FIELDS],
-                    F.col("e.problem").alias("problem")))
+    parsed = responses.select("response_id", J.parse(F.col("body")).alias("doc"))
+    elements = parsed.select("response_id", F.posexplode(
+        J.as_array(J.member(F.col("doc"), SUMMARY_ARRAY))).alias("position", "e"))
+    elements = elements.withColumn("position", F.col("position").cast("int"))
+    return J.decode_rows(elements, "e", SUMMARY_FIELDS, ["response_id", "position"])
 
 
 def summary_snapshot_status(responses: DataFrame) -> DataFrame:
@@ -171,30 +171,23 @@ def accepted_answer_rows(checked: DataFrame) -> DataFrame:
             .select(*[F.col(f"a.{n}").alias(n) for n in ANSWER_LOAD_FIELDS], "environment"))
 
 
+def _split(responses: DataFrame, array: str, fields) -> DataFrame:
+    parsed = responses.select("response_id", "environment",
+                              J.parse(F.col("body")).alias("doc"))
+    elements = parsed.select("response_id", "environment", F.posexplode(
+        J.as_array(J.member(F.col("doc"), array))).alias("position", "e"))
+    elements = elements.withColumn("position", F.col("position").cast("int"))
+    return J.decode_rows(elements, "e", fields, ["response_id", "position", "environment"])
+
+
 def split_details_headers(responses: DataFrame) -> DataFrame:
     """Every header element of every response carrying a header array, decoded."""
-    rows = responses.select("response_id", "environment",
-                            J.parse(F.col("body")).alias("doc")).select(
-        "response_id", "environment",
-        J.decode_array(F.col("doc"), HEADERS_ARRAY, HEADER_FIELDS).alias("elements"))
-    return (rows.select("response_id", "environment",
-                        F.posexplode("elements").alias("position", "e"))
-            .select("response_id", F.col("position").cast("int").alias("position"),
-                    "environment", *[F.col(f"e.{n}").alias(n) for n in HEADER_LOAD_FIELDS],
-                    F.col("e.problem").alias("problem")))
+    return _split(responses, HEADERS_ARRAY, HEADER_FIELDS)
 
 
 def split_details_answers(responses: DataFrame) -> DataFrame:
     """Every answer element of every response carrying an answer array, decoded."""
-    rows = responses.select("response_id", "environment",
-                            J.parse(F.col("body")).alias("doc")).select(
-        "response_id", "environment",
-        J.decode_array(F.col("doc"), ANSWERS_ARRAY, ANSWER_FIELDS).alias("elements"))
-    return (rows.select("response_id", "environment",
-                        F.posexplode("elements").alias("position", "e"))
-            .select("response_id", F.col("position").cast("int").alias("position"),
-                    "environment", *[F.col(f"e.{n}").alias(n) for n in ANSWER_LOAD_FIELDS],
-                    F.col("e.problem").alias("problem")))
+    return _split(responses, ANSWERS_ARRAY, ANSWER_FIELDS)
 
 
 def details_rejected_responses(responses: DataFrame) -> DataFrame:
