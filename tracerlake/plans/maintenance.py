@@ -49,13 +49,14 @@ def expire_header_days(spark: SparkSession, database: str, days: int,
 def write_day_partitioned(headers: DataFrame, path: str) -> None:
     """Write headers partitioned by environment and UTC observation day.
 
-    Rows are shuffled by their partition values so each day's files come from
-    few tasks, and sorted by the cluster keys within each file. Timestamps
-    are stored as microsecond instants (see ``session``).
+    Rows are range-partitioned on (environment, day, last_updated): a day
+    lands in one or a few tasks, a very large day is split by time rather
+    than sent to a single task, and files come out sorted by the cluster
+    keys. Timestamps are stored as microsecond instants (see ``session``).
     """
     rows = headers.select(*OBSERVATION_HEADERS.names).withColumn(
         "observation_day", utc_day(F.col("observation_date")))
-    (rows.repartition("environment", "observation_day")
+    (rows.repartitionByRange("environment", "observation_day", "last_updated")
      .sortWithinPartitions("environment", "observation_day", "last_updated")
      .write.mode("errorifexists").partitionBy("environment", "observation_day")
      .parquet(path))

@@ -270,9 +270,12 @@ def write_unregistered(df: DataFrame, spark: SparkSession, database: str, name:
     keys = [k for k in tdef.cluster_by if k not in parts]
     location = table_location(spark, database, name)
     specs = [r.asDict() for r in rows.select(*parts).distinct().collect()]
-    out = rows.repartition(*[F.col(p) for p in parts])
-    if keys:
-        out = out.sortWithinPartitions(*keys)
+    # Range partitioning on the partition columns and then the cluster keys
+    # (or the first data column) splits a large day across several tasks
+    # instead of sending it to one; each task writes sorted files.
+    spread = keys or [stored_columns(tdef)[0][0]]
+    out = (rows.repartitionByRange(*[F.col(c) for c in parts + spread])
+           .sortWithinPartitions(*parts, *spread))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(location))
     return specs
