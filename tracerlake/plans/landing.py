@@ -242,3 +242,17 @@ def undeclared_keys(summary_responses: DataFrame, details_responses: DataFrame)
     return (found.groupBy("array_name", "key_name")
             .agg(F.count(F.lit(1)).alias("elements"),
                  F.countDistinct("response_id").alias("responses")))
+
+
+def decode_table_rows(df: DataFrame, element: str, table: str, keep=(),
+                      exclude=("environment",)) -> DataFrame:
+    """Decode JSON elements (a variant column) against any warehouse table's columns.
+
+    Declared keys are the table's columns minus ``exclude`` (the tenant
+    column is usually stamped from the response rather than carried).
+    Returns ``keep``, the decoded columns and ``problem``.
+    """
+    from tracerlake.tables import ALL_TABLES
+
+    fields = [(n, t) for n, t in ALL_TABLES[table].columns if n not in exclude]
+    return J.decode_rows(df, element, fields, list(keep))
