@@ -301,7 +301,7 @@ def summary_tracer_coverage(summary: DataFrame, tracers: DataFrame) -> DataFrame
 
 
 
-# Reference SQL (DuckDB), restating each query row by row for tests.
+# SQL restatements (DuckDB dialect) of each query, row by row, for the tests.
 
 _APPLICABLE = ("is_not_applicable = FALSE AND numerator IS NOT NULL "
                "AND denominator IS NOT NULL AND denominator > 0")

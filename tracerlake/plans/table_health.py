@@ -72,7 +72,7 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).where(F.col("rows_null") > 0)
 
 
-# Reference SQL (DuckDB) for tests.
+# SQL restatements (DuckDB dialect) that the tests compare with these queries.
 
 DUPLICATE_HEADER_ROWS_SQL = """
 SELECT environment, observation_id, count(*) AS rows,
