@@ -256,3 +256,29 @@ def decode_table_rows(df: DataFrame, element: str, table: str, keep=(),
 
     fields = [(n, t) for n, t in ALL_TABLES[table].columns if n not in exclude]
     return J.decode_rows(df, element, fields, list(keep))
+
+
+# SQL restatement (DuckDB dialect) of the envelope check, for the tests.
+RESPONSE_ENVELOPES_SQL = """
+WITH s AS (
+  SELECT 'summary' AS source, response_id, 'observation_summary' AS array_name, body
+  FROM summary_responses
+  UNION ALL
+  SELECT 'details', response_id, 'observation_headers', body FROM details_responses
+  UNION ALL
+  SELECT 'details', response_id, 'observation_details', body FROM details_responses),
+t AS (
+  SELECT source, response_id, array_name, body,
+         CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'unparsable'
+              WHEN json_type(body) <> 'OBJECT' THEN 'unparsable'
+              WHEN json_extract(body, '$.' || array_name) IS NULL THEN 'missing'
+              WHEN json_type(body, '$.' || array_name) = 'NULL' THEN 'null'
+              WHEN json_type(body, '$.' || array_name) <> 'ARRAY' THEN 'not_array'
+              WHEN json_array_length(body, '$.' || array_name) = 0 THEN 'empty'
+              ELSE 'items' END AS state
+  FROM s)
+SELECT source, response_id, array_name, state,
+       CASE WHEN state = 'items' THEN json_array_length(body, '$.' || array_name) ELSE 0 END
+         AS elements
+FROM t
+"""

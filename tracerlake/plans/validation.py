@@ -322,3 +322,36 @@ def request_scope_slices(requests: DataFrame) -> DataFrame:
                          "day_from", "day_thru")
             .select("request_id", "site_id",
                     F.explode(F.sequence("day_from", "day_thru")).alias("day")))
+
+
+# SQL restatement (DuckDB dialect) of the request checks, for the tests.
+REQUEST_CHECKS_SQL = """
+WITH r AS (
+  SELECT request_id, handler, body,
+         body IS NOT NULL AND json_valid(body) AS valid
+  FROM function_requests),
+k AS (
+  SELECT request_id, handler,
+         CASE WHEN NOT valid THEN TRUE
+              WHEN json_type(body) = 'OBJECT' THEN len(json_keys(body)) = 0
+              WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) = 0
+              ELSE FALSE END AS empty,
+         CASE WHEN valid AND json_type(body) = 'OBJECT' THEN json_keys(body)
+              ELSE []::VARCHAR[] END AS keys
+  FROM r),
+m AS (
+  SELECT request_id, handler,
+         CASE WHEN handler = 'summary' THEN
+                CASE WHEN empty OR NOT list_contains(keys, 'auth_headers')
+                     THEN 'Missing required authentication headers' END
+              WHEN handler = 'details' THEN
+                CASE WHEN empty THEN 'Missing request data'
+                     WHEN NOT list_contains(keys, 'auth_headers') THEN 'Missing required field: auth_headers'
+                     WHEN NOT list_contains(keys, 'site_ids') THEN 'Missing required field: site_ids'
+                     WHEN NOT list_contains(keys, 'from_date') THEN 'Missing required field: from_date'
+                     WHEN NOT list_contains(keys, 'thru_date') THEN 'Missing required field: thru_date'
+                END
+         END AS message
+  FROM k)
+SELECT request_id, handler, message IS NULL AS ok, message FROM m
+"""
