@@ -355,3 +355,42 @@ m AS (
   FROM k)
 SELECT request_id, handler, message IS NULL AS ok, message FROM m
 """
+
+
+# SQL restatement (DuckDB dialect) of the request slices, for the tests.
+REQUEST_SCOPE_SLICES_SQL = """
+WITH r AS (
+  SELECT request_id, CASE WHEN json_valid(body) THEN body END AS body
+  FROM function_requests
+  WHERE handler = 'details' AND body IS NOT NULL),
+o AS (
+  SELECT request_id, CASE WHEN json_type(body) = 'OBJECT' THEN body END AS b
+  FROM r WHERE body IS NOT NULL),
+f AS (
+  SELECT request_id,
+         json_type(b, '$.auth_headers') AS t_auth, json_type(b, '$.site_ids') AS t_sites,
+         json_type(b, '$.from_date') AS t_from, json_type(b, '$.thru_date') AS t_thru,
+         json_extract_string(b, '$.site_ids') AS sites,
+         json_extract_string(b, '$.from_date') AS d_from,
+         json_extract_string(b, '$.thru_date') AS d_thru
+  FROM o WHERE b IS NOT NULL),
+v AS (
+  SELECT request_id, sites, try_cast(d_from AS DATE) AS d0, try_cast(d_thru AS DATE) AS d1
+  FROM f
+  WHERE t_auth IS NOT NULL AND t_auth <> 'NULL'
+    AND t_sites = 'VARCHAR' AND t_from = 'VARCHAR' AND t_thru = 'VARCHAR'
+    AND regexp_full_match(d_from, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND regexp_full_match(d_thru, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+p AS (
+  SELECT request_id, d0, d1, trim(unnest(string_split(sites, ','))) AS piece
+  FROM v WHERE d0 IS NOT NULL AND d1 IS NOT NULL),
+bad AS (
+  SELECT DISTINCT request_id FROM p
+  WHERE NOT regexp_full_match(piece, '-?[0-9]+') OR try_cast(piece AS BIGINT) IS NULL)
+SELECT DISTINCT p.request_id, try_cast(p.piece AS BIGINT) AS site_id,
+       CAST(d.day AS DATE) AS day
+FROM p, LATERAL (SELECT unnest(generate_series(CAST(p.d0 AS TIMESTAMP),
+                                               CAST(p.d1 AS TIMESTAMP),
+                                               INTERVAL 1 DAY)) AS day) d
+WHERE p.request_id NOT IN (SELECT request_id FROM bad)
+"""
