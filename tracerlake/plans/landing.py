@@ -282,3 +282,41 @@ SELECT source, response_id, array_name, state,
          AS elements
 FROM t
 """
+
+
+def _sql_list(names) -> str:
+    return "[" + ", ".join(f"'{n}'" for n in names) + "]"
+
+
+# SQL restatement (DuckDB dialect) of the undeclared-key report, for the tests.
+UNDECLARED_KEYS_SQL = f"""
+WITH s AS (
+  SELECT 'observation_summary' AS array_name, response_id, body FROM summary_responses
+  UNION ALL
+  SELECT 'observation_headers', response_id, body FROM details_responses
+  UNION ALL
+  SELECT 'observation_details', response_id, body FROM details_responses),
+o AS (
+  SELECT array_name, response_id,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS body
+  FROM s),
+a AS (
+  SELECT array_name, response_id,
+         CASE WHEN json_type(body) = 'OBJECT' THEN body END AS body
+  FROM o WHERE body IS NOT NULL),
+e AS (
+  SELECT array_name, response_id,
+         unnest(CAST(json_extract(body, '$.' || array_name) AS JSON[])) AS elem
+  FROM a
+  WHERE body IS NOT NULL AND json_type(body, '$.' || array_name) = 'ARRAY'),
+k AS (
+  SELECT array_name, response_id, unnest(json_keys(elem)) AS key_name
+  FROM e WHERE json_type(elem) = 'OBJECT')
+SELECT array_name, key_name, count(*) AS elements, count(DISTINCT response_id) AS responses
+FROM k
+WHERE NOT list_contains(CASE array_name
+                          WHEN 'observation_summary' THEN {_sql_list(SUMMARY_LOAD_FIELDS)}
+                          WHEN 'observation_headers' THEN {_sql_list(HEADER_LOAD_FIELDS)}
+                          ELSE {_sql_list(ANSWER_LOAD_FIELDS)} END, key_name)
+GROUP BY array_name, key_name
+"""
