@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracerlake.functions import json_values as J
 from tracerlake.tables import (ANSWER_LOAD_FIELDS, HEADER_FILL_VALUES,
@@ -320,3 +321,161 @@ WHERE NOT list_contains(CASE array_name
                           ELSE {_sql_list(ANSWER_LOAD_FIELDS)} END, key_name)
 GROUP BY array_name, key_name
 """
+
+
+# SQL restatements (DuckDB dialect) of the element decoders, for the tests.
+_SQL_TIMESTAMP_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+
+def decode_elements_sql(table, array, fields, extra):
+    """DuckDB SQL decoding each array element of a landed table, as the
+    decoders above do: one row per element with its fields and problem."""
+    cols = []
+    checks = []
+    for name, dtype in fields:
+        t = f"json_type(e, '$.{name}')"
+        s = f"json_extract_string(e, '$.{name}')"
+        if isinstance(dtype, T.LongType):
+            val = (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN try_cast({s} AS BIGINT) "
+                   f"WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '-?[0-9]+') "
+                   f"THEN try_cast({s} AS BIGINT) END")
+        elif isinstance(dtype, T.BooleanType):
+            val = f"CASE WHEN {t} = 'BOOLEAN' THEN CAST({s} AS BOOLEAN) END"
+        elif isinstance(dtype, T.TimestampType):
+            val = (f"CASE WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '{_SQL_TIMESTAMP_TEXT}') "
+                   f"THEN try_cast({s} AS TIMESTAMPTZ) END")
+        else:
+            val = f"CASE WHEN {t} = 'VARCHAR' THEN {s} END"
+        cols.append(f"{val} AS {name}")
+        checks.append(f"WHEN {t} IS NOT NULL AND {t} <> 'NULL' AND ({val}) IS NULL "
+                      f"THEN 'bad_value:{name}'")
+    declared = "[" + ", ".join(f"'{n}'" for n, _ in fields) + "]"
+    keep = ", ".join(extra)
+    return f"""
+WITH o AS (
+  SELECT response_id{', ' + keep if keep else ''},
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS body
+  FROM {table}),
+a AS (
+  SELECT response_id{', ' + keep if keep else ''},
+         CAST(json_extract(body, '$.{array}') AS JSON[]) AS arr
+  FROM o
+  WHERE body IS NOT NULL AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.{array}') = 'ARRAY'),
+e AS (
+  SELECT response_id{', ' + keep if keep else ''}, unnest(arr) AS e,
+         CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position
+  FROM a),
+d AS (
+  SELECT response_id, position{', ' + keep if keep else ''},
+         CASE WHEN json_type(e) = 'OBJECT' THEN e END AS e, json_type(e) = 'OBJECT' AS obj
+  FROM e)
+SELECT response_id, position{', ' + keep if keep else ''},
+       {(','+chr(10)+'       ').join(cols)},
+       CASE WHEN NOT obj THEN 'not_object'
+            WHEN len(list_filter(json_keys(e), lambda k: NOT list_contains({declared}, k))) > 0
+              THEN 'unknown_key'
+            {(chr(10)+'            ').join(checks)}
+       END AS problem
+FROM d
+"""
+
+
+DECODE_SUMMARY_PAGES_SQL = decode_elements_sql("summary_responses", SUMMARY_ARRAY,
+                                               SUMMARY_FIELDS, [])
+SPLIT_DETAILS_HEADERS_SQL = decode_elements_sql("details_responses", HEADERS_ARRAY,
+                                                HEADER_FIELDS, ["environment"])
+SPLIT_DETAILS_ANSWERS_SQL = decode_elements_sql("details_responses", ANSWERS_ARRAY,
+                                                ANSWER_FIELDS, ["environment"])
+
+
+# SQL restatements (DuckDB dialect) of the page and response verdicts, for the tests.
+
+def _envelope_state_sql(key):
+    """DuckDB SQL giving the envelope state of one top-level array of ``body``."""
+    return f"""CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'unparsable'
+              WHEN json_type(body) <> 'OBJECT' THEN 'unparsable'
+              WHEN json_extract(body, '$.{key}') IS NULL THEN 'missing'
+              WHEN json_type(body, '$.{key}') = 'NULL' THEN 'null'
+              WHEN json_type(body, '$.{key}') <> 'ARRAY' THEN 'not_array'
+              WHEN json_array_length(body, '$.{key}') = 0 THEN 'empty'
+              ELSE 'items' END"""
+
+_PAGE_VERDICTS_SQL = f"""
+WITH p AS (
+  SELECT response_id, environment, snapshot_no, body,
+         {_envelope_state_sql('observation_summary')} AS state
+  FROM summary_responses),
+d AS ({DECODE_SUMMARY_PAGES_SQL}),
+f AS (
+  SELECT response_id, arg_min(problem, position) AS first_problem
+  FROM d WHERE problem IS NOT NULL GROUP BY response_id),
+v AS (
+  SELECT p.response_id, p.environment, p.snapshot_no, p.state, f.first_problem,
+         CASE WHEN p.state IN ('items', 'empty')
+              THEN json_array_length(p.body, '$.observation_summary') END AS n,
+         p.state IN ('items', 'empty') AND f.first_problem IS NULL AS valid
+  FROM p LEFT JOIN f USING (response_id))"""
+
+SUMMARY_REJECTED_PAGES_SQL = _PAGE_VERDICTS_SQL + """
+SELECT response_id, environment, snapshot_no,
+       CASE WHEN state IN ('unparsable', 'missing', 'null', 'not_array') THEN state
+            ELSE 'bad_element' END AS reason,
+       CASE WHEN state IN ('items', 'empty') THEN first_problem END AS first_problem
+FROM v WHERE NOT valid
+"""
+
+SUMMARY_SNAPSHOT_STATUS_SQL = _PAGE_VERDICTS_SQL + """,
+s AS (
+  SELECT environment, snapshot_no, count(*) AS pages,
+         count(*) FILTER (WHERE valid) AS valid_pages, bool_and(valid) AS valid,
+         coalesce(sum(n), 0) AS elements
+  FROM v GROUP BY environment, snapshot_no),
+m AS (SELECT environment, max(snapshot_no) AS newest FROM s WHERE valid GROUP BY environment)
+SELECT s.environment, s.snapshot_no, s.pages, s.valid_pages, s.valid, s.elements,
+       coalesce(s.snapshot_no = m.newest, FALSE) AS newest_valid
+FROM s LEFT JOIN m USING (environment)
+"""
+
+_FILL_NULL_SQL = " OR ".join(f"json_type(e, '$.{c}') = 'NULL'" for c in HEADER_FILL_VALUES)
+DETAILS_REJECTED_RESPONSES_SQL = f"""
+WITH p AS (
+  SELECT response_id, environment,
+         {_envelope_state_sql('observation_headers')} AS hs,
+         {_envelope_state_sql('observation_details')} AS ans
+  FROM details_responses),
+h AS ({SPLIT_DETAILS_HEADERS_SQL}),
+a AS ({SPLIT_DETAILS_ANSWERS_SQL}),
+o AS (
+  SELECT response_id,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS body
+  FROM details_responses),
+he AS (
+  SELECT response_id, unnest(arr) AS e,
+         CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position
+  FROM (SELECT response_id,
+               CAST(json_extract(body, '$.observation_headers') AS JSON[]) AS arr
+        FROM (SELECT response_id, CASE WHEN json_type(body) = 'OBJECT' THEN body END AS body
+              FROM o WHERE body IS NOT NULL) x
+        WHERE body IS NOT NULL AND json_type(body, '$.observation_headers') = 'ARRAY') y),
+hn AS (
+  SELECT response_id, position,
+         CASE WHEN json_type(e) = 'OBJECT' THEN {_FILL_NULL_SQL} ELSE FALSE END AS null_fill
+  FROM he),
+hv AS (
+  SELECT h.response_id,
+         bool_or(h.problem IS NOT NULL) AS bad,
+         bool_or(h.tracer_id IS NULL OR h.observation_id IS NULL
+                 OR h.observation_title IS NULL OR h.observation_date IS NULL
+                 OR h.last_updated IS NULL OR hn.null_fill) AS missing
+  FROM h JOIN hn USING (response_id, position) GROUP BY h.response_id),
+av AS (SELECT response_id, bool_or(problem IS NOT NULL) AS bad FROM a GROUP BY response_id),
+r AS (
+  SELECT p.response_id, p.environment,
+         CASE WHEN p.hs = 'unparsable' THEN 'unparsable'
+              WHEN p.hs = 'not_array' OR p.ans = 'not_array' THEN 'not_array'
+              WHEN coalesce(hv.bad, FALSE) THEN 'bad_header'
+              WHEN coalesce(hv.missing, FALSE) THEN 'missing_required'
+              WHEN coalesce(av.bad, FALSE) THEN 'bad_answer' END AS reason
+  FROM p LEFT JOIN hv USING (response_id) LEFT JOIN av USING (response_id))
+SELECT response_id, environment, reason FROM r WHERE reason IS NOT NULL
+"""
