@@ -75,3 +75,12 @@ def clustered_rewrite(spark: SparkSession, database: str, name: str, keys: list[
     """Rewrite a table sorted by its cluster keys and return it read back."""
     C.rewrite_clustered(spark, database, name, keys, versions_root)
     return C.declared(spark.table(C.qualified(database, name)), name)
+
+
+# SQL restatement (DuckDB dialect) of the day-partition report, for the tests:
+# the written partitions hold exactly the input rows.
+HEADER_DAY_PARTITIONS_SQL = """
+SELECT environment, CAST(timezone('UTC', observation_date) AS DATE) AS observation_day,
+       count(*) AS rows, count(DISTINCT observation_id) AS observations
+FROM observation_headers GROUP BY 1, 2
+"""
