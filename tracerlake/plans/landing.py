@@ -437,9 +437,9 @@ FROM s LEFT JOIN m USING (environment)
 """
 
 _FILL_NULL_SQL = " OR ".join(f"json_type(e, '$.{c}') = 'NULL'" for c in HEADER_FILL_VALUES)
-DETAILS_REJECTED_RESPONSES_SQL = f"""
+_DETAILS_VERDICTS_SQL = f"""
 WITH p AS (
-  SELECT response_id, environment,
+  SELECT response_id, environment, body,
          {_envelope_state_sql('observation_headers')} AS hs,
          {_envelope_state_sql('observation_details')} AS ans
   FROM details_responses),
@@ -470,12 +470,24 @@ hv AS (
   FROM h JOIN hn USING (response_id, position) GROUP BY h.response_id),
 av AS (SELECT response_id, bool_or(problem IS NOT NULL) AS bad FROM a GROUP BY response_id),
 r AS (
-  SELECT p.response_id, p.environment,
+  SELECT p.response_id, p.environment, p.hs, p.ans, p.body,
          CASE WHEN p.hs = 'unparsable' THEN 'unparsable'
               WHEN p.hs = 'not_array' OR p.ans = 'not_array' THEN 'not_array'
               WHEN coalesce(hv.bad, FALSE) THEN 'bad_header'
               WHEN coalesce(hv.missing, FALSE) THEN 'missing_required'
               WHEN coalesce(av.bad, FALSE) THEN 'bad_answer' END AS reason
   FROM p LEFT JOIN hv USING (response_id) LEFT JOIN av USING (response_id))
+"""
+
+DETAILS_REJECTED_RESPONSES_SQL = _DETAILS_VERDICTS_SQL + """
 SELECT response_id, environment, reason FROM r WHERE reason IS NOT NULL
 """
+
+DETAILS_OUTCOMES_SQL = _DETAILS_VERDICTS_SQL + """
+SELECT response_id, reason IS NULL AS accepted,
+       CASE WHEN reason IS NULL AND hs = 'items'
+            THEN json_array_length(body, '$.observation_headers') ELSE 0 END AS headers_loaded,
+       CASE WHEN reason IS NULL AND ans = 'items'
+            THEN json_array_length(body, '$.observation_details') ELSE 0 END AS details_loaded
+FROM r
+"""

@@ -74,7 +74,8 @@ def provision_tables(spark: SparkSession, database: str, root: str,
     Existing tables and their rows are left alone, so provisioning twice is
     harmless. Returns the qualified names.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
+              f"LOCATION '{root.rstrip('/')}/_{database}.db'")
     names = []
     for name in tables:
         tdef = ALL_TABLES[name]
@@ -89,8 +90,8 @@ def provision_tables(spark: SparkSession, database: str, root: str,
 
 def provision_logs(spark: SparkSession, database: str, root: str) -> None:
     """Create the ingest log and quarantine tables unless they exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     base = root.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/_{database}.db'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified(database, INGEST_LOG)} "
         f"({_ddl([(f.name, f.dataType) for f in INGEST_LOG_SCHEMA.fields])}) "
