@@ -50,6 +50,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a CPU-heavy input over at least ``min_partitions`` tasks.
+
+    Landed JSON bodies cost far more to decode than to read, and a small
+    landing file is a single split. When the input has fewer splits than
+    the session's parallelism it is shuffled round-robin; inputs that
+    already span enough splits are left alone.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 class Warehouse:
     """The six tables at one location, read lazily by name."""
 
@@ -58,8 +70,10 @@ class Warehouse:
         self.base_dir = base_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ALL_TABLES or name in LANDED_SCHEMAS:
+        if name in ALL_TABLES:
             return read_table(self.spark, self.base_dir, name)
+        if name in LANDED_SCHEMAS:
+            return spread(read_table(self.spark, self.base_dir, name))
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
