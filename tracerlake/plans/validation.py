@@ -394,3 +394,133 @@ FROM p, LATERAL (SELECT unnest(generate_series(CAST(p.d0 AS TIMESTAMP),
                                                INTERVAL 1 DAY)) AS day) d
 WHERE p.request_id NOT IN (SELECT request_id FROM bad)
 """
+
+
+# SQL restatements (DuckDB dialect) of the settings checks, for the tests. A
+# document is unusable when a known object repeats a key.
+
+def _settings_sql() -> dict:
+    """DuckDB SQL restating the settings checks, keyed by query name."""
+    def _ptype(path):
+        t = f"json_type(body, '$.{path}')"
+        s = f"json_extract_string(body, '$.{path}')"
+        return (f"CASE {t} WHEN 'VARCHAR' THEN 'str' WHEN 'BOOLEAN' THEN 'bool' "
+                f"WHEN 'BIGINT' THEN 'int' "
+                f"WHEN 'UBIGINT' THEN CASE WHEN try_cast({s} AS BIGINT) IS NULL THEN 'float' ELSE 'int' END "
+                f"WHEN 'DOUBLE' THEN 'float' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'dict' "
+                f"WHEN 'NULL' THEN 'NoneType' END")
+
+    SECTIONS = [p for p, _, sec in PATHS if sec]
+    def _dups(path):
+        k = f"json_keys(body, '$.{path}')" if path else "json_keys(body)"
+        guard = f"json_type(body, '$.{path}') = 'OBJECT'" if path else "TRUE"
+        return f"(CASE WHEN {guard} THEN len({k}) <> len(list_distinct({k})) ELSE FALSE END)"
+
+    cols = ",\n         ".join(f"{_ptype(p)} AS t{i}" for i, (p, _, _) in enumerate(PATHS))
+    TYPED = f"""
+    WITH b AS (
+      SELECT doc_id, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS body
+      FROM settings_docs),
+    o AS (
+      SELECT doc_id, CASE WHEN json_type(body) = 'OBJECT' THEN body END AS body FROM b),
+    u AS (
+      SELECT doc_id, body,
+             body IS NOT NULL AND NOT ({' OR '.join(_dups(p) for p in [''] + SECTIONS)}) AS usable
+      FROM o),
+    t AS (
+      SELECT doc_id, usable, CASE WHEN usable THEN body END AS body,
+             {cols}
+      FROM u)"""
+
+    idx = {p: i for i, (p, _, _) in enumerate(PATHS)}
+    def ok(path):
+        parts = path.split(".")
+        conds = ["usable"] + [f"t{idx['.'.join(parts[:k])]} = 'dict'" for k in range(1, len(parts))]
+        return " AND ".join(conds)
+
+    err_rows = []
+    for i, (path, expected, section) in enumerate(PATHS):
+        parent = ok(path)
+        t = f"t{i}"
+        err_rows.append(f"SELECT doc_id, {i} AS k, '{path}' AS path, 'Missing required key: {path}' AS message, NULL AS expected, NULL AS actual FROM t WHERE {parent} AND {t} IS NULL")
+        if section:
+            err_rows.append(f"SELECT doc_id, {i}, '{path}', 'Invalid type for {path}: expected dict', NULL, NULL FROM t WHERE {parent} AND {t} IS NOT NULL AND {t} <> 'dict'")
+        else:
+            okt = f"{t} IN ('int', 'bool')" if expected == "int" else f"{t} = '{expected}'"
+            err_rows.append(f"SELECT doc_id, {i}, '{path}', 'Invalid type for {path}: expected {expected}, got ' || {t}, '{expected}', {t} FROM t WHERE {parent} AND {t} IS NOT NULL AND NOT ({okt})")
+    ERRS = TYPED + ",\ne AS (\n  " + "\n  UNION ALL\n  ".join(err_rows) + ")"
+
+    STRUCTURE = ERRS + """
+    SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY k) AS INTEGER) AS seq,
+           path, message FROM e
+    UNION ALL
+    SELECT doc_id, 1, NULL, 'Unparsable document' FROM t WHERE NOT usable
+    """
+    TYPES = ERRS + """
+    SELECT doc_id, path, expected, actual, message FROM e WHERE actual IS NOT NULL
+    """
+    bd = "t{}".format(idx["gcp"]) + " = 'dict' AND t{} = 'dict'".format(idx["gcp.bigquery"])
+    dpath, epath, fpath = ("gcp.bigquery.partition_expiration_days", "gcp.bigquery.environment",
+                           "gcp.bigquery.default_clustering_fields")
+    td, te, tf = f"t{idx[dpath]}", f"t{idx[epath]}", f"t{idx[fpath]}"
+    VALUES = TYPED + f""",
+    r AS (
+      SELECT doc_id,
+             coalesce({bd} AND CASE WHEN {td} = 'bool'
+                                      THEN CASE WHEN json_extract_string(body, '$.{dpath}') = 'true' THEN 1.0 ELSE 0.0 END
+                                    WHEN {td} IN ('int', 'float')
+                                      THEN try_cast(json_extract_string(body, '$.{dpath}') AS DOUBLE) END
+                               BETWEEN 1 AND 365, FALSE) AS r1,
+             coalesce({bd} AND {te} = 'str'
+                      AND json_extract_string(body, '$.{epath}') IN ('production', 'development', 'testing'), FALSE) AS r2,
+             coalesce({bd} AND CASE WHEN {tf} = 'list' THEN json_array_length(body, '$.{fpath}')
+                                    WHEN {tf} = 'str' THEN length(json_extract_string(body, '$.{fpath}')) END
+                               BETWEEN 1 AND 4, FALSE) AS r3
+      FROM t WHERE usable),
+    v AS (
+      SELECT doc_id, 1 AS rule, '{EXPIRATION_MESSAGE}' AS message FROM r WHERE NOT r1
+      UNION ALL SELECT doc_id, 2, '{ENVIRONMENT_MESSAGE}' FROM r WHERE NOT r2
+      UNION ALL SELECT doc_id, 3, '{CLUSTERING_MESSAGE}' FROM r WHERE NOT r3)"""
+    VALUE_ERRORS = VALUES + "\nSELECT doc_id, CAST(rule AS INTEGER) AS rule, message FROM v\n"
+    VERDICTS_BASE = VALUES.replace("\nWITH b AS (", "\nWITH b AS (", 1) + ",\ne AS (\n  " + "\n  UNION ALL\n  ".join(err_rows) + """),
+    se AS (SELECT doc_id, list(message ORDER BY k) AS errs FROM e GROUP BY doc_id),
+    ve AS (SELECT doc_id, list(message ORDER BY rule) AS errs FROM v GROUP BY doc_id),
+    vd AS (
+      SELECT t.doc_id,
+             CASE WHEN NOT t.usable THEN ['Unparsable document']
+                  WHEN se.errs IS NOT NULL THEN se.errs
+                  ELSE coalesce(ve.errs, []::VARCHAR[]) END AS errors
+      FROM t LEFT JOIN se USING (doc_id) LEFT JOIN ve USING (doc_id))"""
+    VERDICTS = VERDICTS_BASE + "\nSELECT doc_id, len(errors) = 0 AS valid, errors FROM vd\n"
+    ERROR_COUNTS = VERDICTS_BASE + """
+    SELECT message, count(DISTINCT doc_id) AS documents
+    FROM (SELECT doc_id, unnest(errors) AS message FROM vd) x GROUP BY message
+    UNION ALL
+    SELECT NULL, count(*) FROM vd WHERE len(errors) = 0
+    """
+    def truthy(path):
+        tt = f"t{idx[path]}"
+        s = f"json_extract_string(body, '$.{path}')"
+        return (f"CASE {tt} WHEN 'bool' THEN {s} = 'true' "
+                f"WHEN 'int' THEN try_cast({s} AS DOUBLE) <> 0 WHEN 'float' THEN try_cast({s} AS DOUBLE) <> 0 "
+                f"WHEN 'str' THEN length({s}) > 0 WHEN 'list' THEN json_array_length(body, '$.{path}') > 0 "
+                f"WHEN 'dict' THEN len(json_keys(body, '$.{path}')) > 0 ELSE FALSE END")
+    fails = ", ".join(f"CASE WHEN NOT coalesce(({ok(p)}) AND ({truthy(p)}), FALSE) THEN '{name}' END"
+                      for p, name in REQUIRED_VARIABLES)
+    REQUIRED = TYPED + f""",
+    f AS (SELECT doc_id, list_filter([{fails}], lambda x: x IS NOT NULL) AS names FROM t)
+    SELECT doc_id, 'Missing required variables: ' || array_to_string(names, ', ') AS message
+    FROM f WHERE len(names) > 0
+    """
+    return {"settings_structure_errors": STRUCTURE, "settings_type_errors": TYPES,
+            "settings_value_errors": VALUE_ERRORS, "settings_verdicts": VERDICTS,
+            "settings_error_counts": ERROR_COUNTS, "settings_required_variables": REQUIRED}
+
+
+_SETTINGS_SQL = _settings_sql()
+SETTINGS_STRUCTURE_ERRORS_SQL = _SETTINGS_SQL["settings_structure_errors"]
+SETTINGS_TYPE_ERRORS_SQL = _SETTINGS_SQL["settings_type_errors"]
+SETTINGS_VALUE_ERRORS_SQL = _SETTINGS_SQL["settings_value_errors"]
+SETTINGS_VERDICTS_SQL = _SETTINGS_SQL["settings_verdicts"]
+SETTINGS_ERROR_COUNTS_SQL = _SETTINGS_SQL["settings_error_counts"]
+SETTINGS_REQUIRED_VARIABLES_SQL = _SETTINGS_SQL["settings_required_variables"]
