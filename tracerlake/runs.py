@@ -3,8 +3,8 @@
 Every function takes ``(spark, base_dir)``, where ``base_dir`` holds one
 ``<table>.parquet`` per warehouse table and landed input, and returns the
 job's result as a DataFrame. Parameters are the standard run's: the
-production tenant, reports as of 2024-07-01 00:00 UTC, a 90-day header
-retention. Call the underlying plan functions for other values.
+production tenant, a report clock of 2024-07-01 00:00 UTC, and the date
+bounds below. Call the underlying plan functions for other values.
 """
 
 from __future__ import annotations
