@@ -181,8 +181,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(known, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return add_learned(found).select("doc_id", *counts, F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),
+    def number(kind: str) -> Column:
+        return F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return add_learned(found).select("doc_id", *map(number, KINDS), F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),
                                      joined(F.col("spans")).alias("spans"))
 
 

@@ -37,9 +37,12 @@ def shingles(text: Column) -> Column:
 def band_values(found: Column, window: int, bands: int) -> Column:
     """The smallest shingle hash per band of every window; windows overlap by half."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(max(1, window // 2)))
-    return F.array_distinct(F.flatten(F.transform(starts, lambda s: F.array(*(
-        F.array_min(F.transform(F.slice(found, s, window), lambda h, b=b: F.xxhash64(h, F.lit(b))))
-        for b in range(bands))))))
+
+    def smallest(start: Column, band: int) -> Column:
+        return F.array_min(F.transform(F.slice(found, start, window), lambda h: F.xxhash64(h, F.lit(band))))
+
+    return F.array_compact(F.array_distinct(F.flatten(F.transform(
+        starts, lambda s: F.array(*(smallest(s, band) for band in range(bands)))))))
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str], share: float = 0.8,
