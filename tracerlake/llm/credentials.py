@@ -137,7 +137,9 @@ def learn_formats(found: DataFrame, examples: int = 300) -> dict[str, Automaton]
     values = found.select(F.explode("found").alias("s")).select("s.kind", "s.value").where(F.length("value") <= 200)
     formats = {}
     for kind in [*KINDS, "other"]:
-        rows = (values.where(F.col("kind") == kind).select("value").distinct()
+        # A candidate with a digit may be a credential itself, so it can't stand for ordinary strings.
+        fitting = (F.col("kind") == kind) & ((F.col("kind") != "other") | ~F.col("value").rlike("[0-9]"))
+        rows = (values.where(fitting).select("value").distinct()
                 .orderBy(F.xxhash64("value"), "value").limit(examples).collect())
         if rows:
             formats[kind] = Automaton(sorted(r["value"] for r in rows))

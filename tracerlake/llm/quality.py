@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,9 @@ BARE = re.compile(r"(?<![^ \t-\r])[!-/:-@\[-`{-~]+(?![^ \t-\r])")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_distinct long, n_upper long, n_bare long, n_shouts long")
-# Share of the measured thing up to which a rule votes good, and above which it votes bad.
+# What each rule measures, the most that ordinary prose has of it, and the share above which the
+# rule votes bad. Below, it abstains: a text without symbols can be bad in other ways. One more
+# rule votes good if every measure is ordinary.
 RULES = {
     "symbols": ("n_symbols / word_chars", 0.01, 0.05),
     "capitals": ("n_upper / word_chars", 0.15, 0.35),
@@ -64,21 +68,27 @@ def measure(text: str) -> Column:
     return pandas_udf(run, MEASURES)(text)
 
 
-def fit_votes(votes: np.ndarray, n: np.ndarray, rounds: int = 50) -> np.ndarray:
+# How the rules are believed to vote (bad, abstain, good) before any votes are seen.
+BELIEF_GOOD = np.array([0.002, 0.5, 0.498])
+BELIEF_BAD = np.array([0.3, 0.65, 0.05])
+
+
+def fit_votes(votes: np.ndarray, n: np.ndarray, rounds: int = 50, trust: float = 0.1) -> np.ndarray:
     """Probability of good for each distinct row of votes (-1, 0, 1), seen ``n`` times.
 
-    Starts from "bad if any rule says so" and then alternates between how often
-    each class gives each vote and which class each row belongs to.
+    Alternates between how often each class gives each vote and which class each
+    row belongs to. The beliefs count as ``trust`` times the documents, which
+    keeps the classes from taking on another meaning, such as long and short.
     """
-    good = np.where((votes == -1).any(axis=1), 0.1, 0.9)
+    good = np.where((votes == -1).any(axis=1), 0.02, 0.98)
     for _ in range(rounds):
         logs = []
-        for share in (good, 1 - good):
+        for share, belief in ((good, BELIEF_GOOD), (1 - good, BELIEF_BAD)):
             weight = share * n
-            by_vote = np.stack([((votes == v) * weight[:, None]).sum(axis=0) + 0.5 for v in (-1, 0, 1)])
-            chance = by_vote / by_vote.sum(axis=0)
+            by_vote = np.stack([((votes == v) * weight[:, None]).sum(axis=0) for v in (-1, 0, 1)])
+            by_vote = by_vote + belief[:, None] * (trust * n.sum() + 1)
             logs.append(np.log(weight.sum() + 1) + np.log(
-                np.take_along_axis(chance, votes + 1, axis=0)).sum(axis=1))
+                np.take_along_axis(by_vote / by_vote.sum(axis=0), votes + 1, axis=0)).sum(axis=1))
         good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
     return good
 
@@ -90,15 +100,16 @@ def judge(docs: DataFrame, label: str = "measured") -> DataFrame:
     over a fifth of their words in repeated windows, fail outright. Every row
     gets a verdict, repeated rows the same one.
     """
-    def vote(share: str, good: float, bad: float) -> Column:
-        value = F.expr(f"CASE WHEN n_words > 0 THEN {share} END")
-        return F.when(value > bad, -1).when(value <= good, 1).otherwise(0)
+    def value(share: str) -> Column:
+        return F.expr(f"CASE WHEN n_words > 0 THEN {share} END")
 
-    votes = [vote(*rule) for rule in RULES.values()]
+    votes = [F.when(value(share) > bad, -1).otherwise(0) for share, _, bad in RULES.values()]
+    ordinary = reduce(and_, [value(share) <= most for share, most, _ in RULES.values()])
+    votes.append(F.when(ordinary, 1).otherwise(0))
     rows = stored(docs.withColumn("_votes", F.array(*votes)), label)
-    # At most 3 ** len(RULES) rows.
+    # At most 2 ** len(votes) rows.
     patterns = rows.groupBy("_votes").agg(F.count("*").alias("n")).collect()
-    table = np.array([p["_votes"] for p in patterns], dtype=int).reshape(-1, len(RULES))
+    table = np.array([p["_votes"] for p in patterns], dtype=int).reshape(-1, len(votes))
     good = fit_votes(table, np.array([p["n"] for p in patterns], dtype=float))
     chances = docs.sparkSession.createDataFrame(
         [(p["_votes"], float(g)) for p, g in zip(patterns, good)], "_votes array<int>, p_good double")
