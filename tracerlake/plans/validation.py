@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracerlake.functions import json_values as J
+from tracerlake.functions.text import trim_space
 from tracerlake.tables import ENVIRONMENTS
 
 # The required settings structure, in validation order: (key, expected type,
@@ -306,7 +307,7 @@ def request_scope_slices(requests: DataFrame) -> DataFrame:
 
     auth = J.member(doc, "auth_headers")
     sites_text, from_text, thru_text = text("site_ids"), text("from_date"), text("thru_date")
-    pieces = F.transform(F.split(sites_text, ","), lambda p: F.trim(p))
+    pieces = F.transform(F.split(sites_text, ","), trim_space)
     sites = F.transform(pieces, lambda p: F.when(p.rlike(SITE_TEXT), p.try_cast("bigint")))
     day_from = F.when(from_text.rlike(DATE_TEXT), F.try_to_date(from_text, "yyyy-MM-dd"))
     day_thru = F.when(thru_text.rlike(DATE_TEXT), F.try_to_date(thru_text, "yyyy-MM-dd"))
