@@ -152,9 +152,9 @@ def details_outcomes(checked: DataFrame) -> DataFrame:
     loads = F.col("accepted")
     return checked.select(
         "response_id", "accepted",
-        F.when(loads, F.coalesce(F.size("headers"), F.lit(0))).otherwise(0)
+        F.when(loads, F.coalesce(F.array_size("headers"), F.lit(0))).otherwise(0)
         .cast("bigint").alias("headers_loaded"),
-        F.when(loads, F.coalesce(F.size("answers"), F.lit(0))).otherwise(0)
+        F.when(loads, F.coalesce(F.array_size("answers"), F.lit(0))).otherwise(0)
         .cast("bigint").alias("details_loaded"))
 
 
