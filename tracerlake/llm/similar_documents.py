@@ -3,13 +3,18 @@
 Equal sets are joined first. Of every other set the rarest shingles are its
 keys: two similar sets always share one. Sets with a common key and fitting
 sizes are compared by bitmap, whose differing bits bound the overlap from above,
-and then exactly. Each key first compares its sets with one of them only; the
-remaining pairs are formed only between sets that are still in different groups.
+and then exactly. Each key first compares its sets with one of them only. Sets of
+a key that are still in different groups are dealt into tiles of a bounded number
+of sets of about one size, and only tiles of neighbouring sizes are compared, so
+pairs appear as rows only once their bitmaps allow a link.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -23,6 +28,7 @@ from tracerlake.llm.word_runs import run_hashes, split_words
 COUNTERS = 1 << 20
 BLOCK = 1 << 10
 BITMAP_LONGS = 16
+TILE = 128
 
 
 def shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
@@ -107,33 +113,67 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     shared = keys.groupBy("key").agg(F.count("*").alias("_n"), F.min(F.struct("id", "n")).alias("first")).where("_n > 1")
     keys = stored(keys.join(stored(shared, "shared-keys"), "key").select("key", "id", "n", "first"), "keys")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar: first by bitmap, then exactly."""
-        def side(name: str, column: str) -> DataFrame:
-            return sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col(column).alias(f"x_{name}"))
-        total = F.col("n_a") + F.col("n_b")
-        differ = F.aggregate(F.zip_with("x_a", "x_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-        # shared / (total - shared) >= percent / 100
-        near = pairs.distinct().join(side("a", "bits"), "a").join(side("b", "bits"), "b").where(
-            (100 + percent) * (total - differ) >= 2 * percent * total).select("a", "b")
-        near = stored(near, "near-pairs")
-        overlap = F.size(F.array_intersect("x_a", "x_b"))
-        return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(
-            (100 + percent) * overlap >= percent * total).select("a", "b")
-
-    def fits(a: str, b: str) -> Column:
+    def fits(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    stars = stored(linked(keys.where((F.col("id") != F.col("first.id")) & fits("n", "first.n"))
-                          .select(F.col("first.id").alias("a"), F.col("id").alias("b"))), "links")
+    def may_link(n: Column, x: Column, m: Column, y: Column) -> Column:
+        """Whether two bitmaps leave room for the wanted share: shared / (n + m - shared) >= percent / 100."""
+        differ = reduce(add, [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(BITMAP_LONGS)])
+        return (100 + percent) * (n + m - differ) >= 2 * percent * (n + m)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose shingles really overlap enough."""
+        near = stored(pairs.distinct(), "near-pairs")
+        named = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        wanted = sets.join(named, "id", "left_semi")
+
+        def side(name: str) -> DataFrame:
+            return wanted.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"x_{name}"))
+        overlap = F.size(F.array_intersect("x_a", "x_b"))
+        return near.join(side("a"), "a").join(side("b"), "b").where(
+            (100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+    bits = sets.select("id", "n", "bits")
+    stars = (keys.where((F.col("id") != F.col("first.id")) & fits(F.col("n"), F.col("first.n")))
+             .select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
+             .join(bits.toDF("a", "n", "x"), "a").join(bits.toDF("b", "m", "y"), "b")
+             .where(may_link(F.col("n"), F.col("x"), F.col("m"), F.col("y"))).select("a", "b"))
+    stars = stored(linked(stars), "links")
     groups = components(stars)
-    placed = keys.select("key", "id", "n").join(groups.withColumnRenamed("a", "id"), "id", "left").withColumn(
+    placed = keys.select("key", "id").join(groups.withColumnRenamed("a", "id"), "id", "left").withColumn(
         "group", F.coalesce("group", "id"))
-    open_keys = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = stored(placed.join(open_keys.select("key"), "key"), "open-keys")
-    other = placed.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    rest = linked(placed.join(other, "key").where((F.col("group") < F.col("other")) & fits("n", "m"))
-                  .select(F.col("id").alias("a"), "b"))
+    open_keys = placed.groupBy("key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("_n")).where("low < high")
+    # Sets of fitting sizes are at most one band apart.
+    band = F.floor(F.log(F.col("n").cast("double")) / math.log(101 / percent))
+    tiles = stored(placed.join(open_keys.select("key", "_n"), "key").join(bits, "id")
+                   .groupBy("key", band.alias("band"), F.pmod(F.xxhash64("id"), F.ceil(F.col("_n") / TILE)).alias("tile"))
+                   .agg(F.collect_list(F.struct("id", "n", "group", "bits")).alias("sets")), "tiles")
+    side = [F.struct("band", "tile").alias("place"), F.col("sets.id").alias("id"), F.col("sets.n").alias("n"),
+            F.col("sets.group").alias("group"), F.flatten("sets.bits").alias("bits")]
+    left, right = (tiles.select("key", F.struct(*side).alias(name)) for name in ("left", "right"))
+    near_bands = F.abs(F.col("left.place.band") - F.col("right.place.band")) <= 1
+    cells = left.join(right, "key").where(near_bands & (F.col("left.place") <= F.col("right.place")))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.zeros((0, 2), np.int64)]
+            for id_a, n_a, group_a, bits_a, id_b, n_b, group_b, bits_b in batch.itertuples(index=False):
+                n, m = n_a[:, None], n_b[None, :]
+                open_ = (group_a[:, None] != group_b[None, :]) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+                x, y = np.nonzero(open_)
+                if not len(x):
+                    continue
+                differ = np.bitwise_count(bits_a.reshape(-1, BITMAP_LONGS).view(np.uint64)[x]
+                                          ^ bits_b.reshape(-1, BITMAP_LONGS).view(np.uint64)[y]).sum(axis=1, dtype=np.int64)
+                total = n_a[x] + n_b[y]
+                near = (100 + percent) * (total - differ) >= 2 * percent * total
+                found.append(np.stack([id_a[x[near]], id_b[y[near]]], axis=1))
+            pairs = np.concatenate(found)
+            yield pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+
+    columns = [F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("left", "right") for c in ("id", "n", "group", "bits")]
+    rest = linked(cells.select(*columns).mapInPandas(compare, "a long, b long"))
     groups = components(stars.union(rest)).withColumnRenamed("a", "id")
     named = firsts.join(groups, "id", "left").select("copy", F.coalesce("group", "id").alias("group"))
     return members.join(named, "copy", "left").select(
