@@ -31,10 +31,25 @@ TIMESTAMP_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
                   r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
+# Follows the body when it is parsed; no document has such a key.
+BODY_END = "end of body 5f0c9a7e"
+
 
 def parse(body: Column) -> Column:
-    """The body as a VARIANT; null for invalid JSON or duplicate keys."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; null for invalid JSON or duplicate keys.
+
+    Spark's parser stops after the first value and ignores what follows. The
+    body is therefore parsed as one of two members of an object: text after
+    the value breaks the object or hides the second member.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(f',"{BODY_END}":0}}')))
+
+    def unwrap(v: Column) -> Column:
+        whole = (F.size(as_map(v)) == 2) & member(v, BODY_END).isNotNull()
+        return F.when(whole, member(v, "body"))
+
+    # A one-element transform parses the body once.
+    return F.transform(F.array(wrapped), unwrap)[0]
 
 
 def json_type(v: Column) -> Column:
