@@ -16,12 +16,11 @@ from tracerlake.functions.text import folded
 from tracerlake.functions.time import utc_day, utc_month, whole_days_between
 from tracerlake.operators.links import tracer_programs, tracer_sites
 from tracerlake.operators.reach import reach_aggregate
+from tracerlake.plans.reports import HLL_LG_K
 
 TOP_TRACERS = 20
 # Hash buckets for the first stage of per-environment top-k ranking.
 TOP_K_BUCKETS = 64
-# Relative standard deviation of approximate distinct counts.
-APPROX_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/accuracy of the count.
 PERCENTILE_ACCURACY = 10_000
 
@@ -156,14 +155,14 @@ def daily_observation_counts(headers: DataFrame) -> DataFrame:
 
 
 def daily_distinct_observations_approx(headers: DataFrame) -> DataFrame:
-    """Per (environment, UTC day): exact rows, HyperLogLog++ distinct counts."""
+    """Per (environment, UTC day): exact rows, HyperLogLog distinct counts."""
     return (headers.select("environment", "observation_id", "tracer_id",
                            utc_day(F.col("observation_date")).alias("observation_day"))
             .groupBy("environment", "observation_day")
             .agg(F.count(F.lit(1)).alias("header_rows"),
-                 F.approx_count_distinct("observation_id", APPROX_RSD)
+                 F.hll_sketch_estimate(F.hll_sketch_agg("observation_id", HLL_LG_K))
                  .cast("double").alias("approx_observations"),
-                 F.approx_count_distinct("tracer_id", APPROX_RSD)
+                 F.hll_sketch_estimate(F.hll_sketch_agg("tracer_id", HLL_LG_K))
                  .cast("double").alias("approx_tracers")))
 
 
