@@ -23,7 +23,7 @@ def expire_header_days(spark: SparkSession, database: str, days: int,
     """Drop header day partitions on or before date(as_of) minus ``days``.
 
     Whole partitions leave the catalog in one statement; later and
-    future-dated days stay. The period is checked before anything changes,
+    future-dated days stay. An ``as_of`` without a time zone is UTC. The period is checked before anything changes,
     and the rows removed are counted before the drop from the expiring
     partitions alone. Returns (environment, observation_day, rows_removed);
     a second run with the same parameters removes nothing.
@@ -31,6 +31,8 @@ def expire_header_days(spark: SparkSession, database: str, days: int,
     if not isinstance(days, int) or not MIN_RETENTION_DAYS <= days <= MAX_RETENTION_DAYS:
         raise RetentionError(
             f"retention must be {MIN_RETENTION_DAYS} to {MAX_RETENTION_DAYS} days, not {days}")
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
     expired = C.expired_header_days(spark, database, days, as_of)
     cutoff = as_of.astimezone(dt.timezone.utc).date() - dt.timedelta(days=days)
     table = spark.table(C.qualified(database, OBSERVATION_HEADERS.name))

@@ -9,8 +9,8 @@ the threshold, splits skewed partitions and coalesces small ones.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,28 +53,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and stream checkpoints.
 
-    Read from ``spark.checkpoint.dir`` as the cluster sets it. Only when the
-    session has none (a local run or a test) is a fresh folder made and set.
+    Read from ``spark.checkpoint.dir`` as the cluster sets it. A local session
+    without one gets a fresh temporary folder; on a cluster that would be a
+    folder of one machine, so the job stops before any work.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        existing = spark.sparkContext.getCheckpointDir()
-        if existing:
-            configured = existing
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="tracerlake-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tracerlake-"))
+        configured = context.getCheckpointDir()
     return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A folder unique to one run under the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{label}-", dir=local)
-    import uuid
-
-    return f"{base}/{label}-{uuid.uuid4().hex}"
+    """A path unique to one run under the shared folder; Spark makes the folder on its first write."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
