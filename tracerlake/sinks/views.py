@@ -17,8 +17,8 @@ REPORTS = ("active_tracers", "recent_observations", "accredited_organizations",
            "program_summary")
 
 
-def _cols(names, alias=None) -> str:
-    return ", ".join(f"{alias}.{n}" if alias else n for n in names)
+def _cols(names) -> str:
+    return ", ".join(names)
 
 
 def report_sql(report: str, database: str, env: str) -> str:
@@ -34,12 +34,13 @@ def report_sql(report: str, database: str, env: str) -> str:
                 f"WHERE environment = '{e}' AND observation_date >= {cutoff} "
                 f"AND observation_day >= to_date({cutoff})")
     if report == "accredited_organizations":
-        return (f"SELECT {_cols(HCO_DETAILS.names, 'hco')}, os.program_id, os.program_name, "
-                f"os.observations_found FROM {db}.hco_details hco "
-                f"JOIN {db}.observation_summary os ON hco.site_id = os.site_id "
-                f"AND os.environment = '{e}' "
-                f"WHERE hco.accreditation_status = 'Accredited' "
-                f"AND os.has_active_license = TRUE AND hco.environment = '{e}'")
+        return f"""
+WITH accredited AS (SELECT {_cols(HCO_DETAILS.names)} FROM {db}.hco_details
+                    WHERE environment = '{e}' AND accreditation_status = 'Accredited'),
+     licensed AS (SELECT site_id, program_id, program_name, observations_found
+                  FROM {db}.observation_summary WHERE environment = '{e}' AND has_active_license)
+SELECT {_cols(HCO_DETAILS.names)}, program_id, program_name, observations_found
+FROM accredited JOIN licensed USING (site_id)"""
     if report == "program_summary":
         return f"""
 WITH p AS (SELECT DISTINCT program_id, program_name FROM {db}.programs
