@@ -18,28 +18,31 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from tracerlake.llm.bpe import default_tokenizer, encoder
 from tracerlake.llm.common import documents, numbered, stored
 
 SEPARATOR = np.array([0], "<u4").tobytes()
+SLICE = 250
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """Token pieces of at most ``capacity``: each document's ids and a separator, cut only if longer."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        # Slices bound the memory for split texts and ids.
+        for batch in (b[at:at + SLICE] for b in batches for at in range(0, len(b), SLICE)):
             rows = []
             for doc, (ids, _) in zip(batch["doc_id"], encoder(tokenizer).encode(batch["text"].tolist())):
                 ids += SEPARATOR
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     schema = StructType([docs.schema["doc_id"], StructField("piece", IntegerType()), *(
-        StructField(n, LongType()) for n in ("start", "length", "ids_crc32"))])
+        StructField(n, LongType()) for n in ("start", "length", "ids_crc32")), StructField("ids", BinaryType())])
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, schema)
 
 
@@ -81,6 +84,8 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """Place every piece of every document in a sequence.
 
+    A sequence is the ``ids`` of its pieces (little-endian, 32 bits each) in the
+    order of ``offset``, which counts tokens.
     A null text counts as empty and takes one token, the separator. Repeated
     rows are packed as often as they occur. An empty table gives no rows.
     """
@@ -90,17 +95,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Dat
     runs = np.array(sorted(best_fit(counts, capacity)), dtype=np.int64).reshape(-1, 4)
     keys = (runs[:, 0] << 48) + runs[:, 1]
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rank = batch.pop("rank").to_numpy()
-            run = runs[np.searchsorted(keys, (batch["length"].to_numpy() << 48) + rank, side="right") - 1]
-            yield batch.assign(sequence_id=run[:, 2] + rank - run[:, 1], offset=run[:, 3])
+    @pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        run = runs[np.searchsorted(keys, (length.to_numpy() << 48) + rank.to_numpy(), side="right") - 1]
+        return pd.DataFrame({"sequence_id": run[:, 2] + rank.to_numpy() - run[:, 1], "offset": run[:, 3]})
 
-    ranked = numbered(pieces, "length", ["doc_id", "piece", "ids_crc32"], "rank").select(*pieces.columns, "rank")
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return ranked.mapInPandas(place, schema)
+    ranked = numbered(pieces, "length", ["doc_id", "piece", "ids_crc32"], "rank")
+    return ranked.withColumn("_place", place("length", "rank")).select(*pieces.columns, "_place.*")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(documents(spark, folder), default_tokenizer())
+    """Where the pieces of all documents lie in sequences of 2048 tokens, with checksums for their ids."""
+    return pack_documents(documents(spark, folder), default_tokenizer()).drop("ids")
