@@ -109,7 +109,9 @@ def provision_logs(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified(database, SUMMARY_LOAD_LOG)} "
         f"(environment STRING, snapshot_no BIGINT, rows_loaded BIGINT, location STRING, "
-        f"loaded_at TIMESTAMP) USING parquet LOCATION '{base}/{SUMMARY_LOAD_LOG}'")
+        f"loaded_at TIMESTAMP, content STRING) USING parquet LOCATION '{base}/{SUMMARY_LOAD_LOG}'")
+    if "content" not in spark.table(qualified(database, SUMMARY_LOAD_LOG)).columns:
+        spark.sql(f"ALTER TABLE {qualified(database, SUMMARY_LOAD_LOG)} ADD COLUMNS (content STRING)")
 
 
 def with_stored_columns(df: DataFrame, name: str, load_batch: int | None = None) -> DataFrame:
