@@ -57,6 +57,24 @@ def extract_slices(slices: DataFrame, fetch: Fetch, parallelism: int | None = No
     return prepared.repartition(n, "site_id", "day").mapInPandas(call, EXTRACT_SCHEMA)
 
 
+def recorded_slices(slices: DataFrame, replies: DataFrame) -> DataFrame:
+    """Answer slices from recorded replies instead of the service, in the form of ``extract_slices``.
+
+    ``replies`` has reply_id, site_id, day, replied_at, status and body. The
+    latest reply of a site and day counts, ties by the greatest reply_id. A
+    failed or missing reply gives an error instead of a body.
+    """
+    latest = replies.groupBy("site_id", "day").agg(F.max_by(
+        F.struct("status", "body"), F.struct("replied_at", "reply_id")).alias("reply"))
+    failed = F.col("reply.status").between(400, 599)
+    day = F.date_format("day", "yyyy-MM-dd")
+    return slices.join(latest, ["site_id", "day"], "left").select(
+        "request_id", "site_id", "day", day.alias("from_date"), day.alias("thru_date"),
+        F.when(~failed, F.col("reply.body")).alias("body"),
+        F.when(F.col("reply").isNull(), "no reply").when(failed, F.concat(F.lit("status "), "reply.status"))
+        .alias("error"))
+
+
 def land_responses(extracted: DataFrame, path: str) -> None:
     """Store extracted responses once, by day, so decoding never refetches."""
     extracted.write.mode("errorifexists").partitionBy("day").parquet(path)
