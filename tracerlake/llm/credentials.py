@@ -26,7 +26,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+DIGIT = re.compile("[0-9]")
+# Shorter candidates count only if labelled credentials are as short.
+LONG = 20
 FOUND = "array<struct<kind:string,start:int,end:int,value:string>>"
 SHAPES = str.maketrans({**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"),
                         **dict.fromkeys("ghijklmnopqrstuvwxyz", "z"),
@@ -46,7 +49,8 @@ def find(text: str | None) -> list[tuple[str, int, int, str]]:
         while at < len(spans) and spans[at][1] < m.end():
             until = max(until, spans[at][2])
             at += 1
-        if until <= m.start():
+        # Short runs without a digit are words.
+        if until <= m.start() and (m.end() - m.start() >= LONG or DIGIT.search(m[0])):
             others.append(("other", m.start(), m.end(), m[0]))
     return spans + others
 
@@ -150,13 +154,16 @@ def add_learned(found: DataFrame, margin: float = 0.5) -> DataFrame:
     """Give candidates the kind whose format they fit by ``margin`` better than ordinary strings; drop the rest.
 
     A learned span needs a digit and, per character, ``margin`` more
-    log-likelihood. ``found`` is a stored table; its other columns stay.
+    log-likelihood. It may be as short as the shortest labelled credential.
+    ``found`` is a stored table; its other columns stay.
     """
+    labelled = found.select(F.explode("found").alias("s")).where("s.kind != 'other'")
+    shortest = min(LONG, labelled.agg(F.min(F.length("s.value"))).first()[0] or LONG)
     formats = learn_formats(found)
     ordinary = formats.pop("other", None)
 
     def kind_of(value: str) -> str | None:
-        if not formats or not any(map(str.isdigit, value)):
+        if not formats or len(value) < shortest or not any(map(str.isdigit, value)):
             return None
         best = max(formats, key=lambda k: formats[k].likelihood(value))
         usual = ordinary.likelihood(value) if ordinary else math.log(1 / 6)
