@@ -27,17 +27,26 @@ def signatures(text: Column, chain: int = 2, reach: int = 6) -> Column:
     """The distinct signature hashes of a text, sorted.
 
     A chain is the first ``chain`` content words among the ``reach`` words after
-    an anchor. A text without anchors is a single signature of all its words; a
-    text without words has none.
+    an anchor. Where no anchor is within ``reach`` words, words chosen by their
+    hash take its place, so other languages and lists are covered as well. A text
+    without either has a chain at every word; a text without words has none.
     """
     tokens = words(F.lower(text))
 
     def spots(ws: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(1), F.size(ws)), lambda i: F.get(ws, i - 1).isin(ANCHORS))
+        def chosen(i: Column) -> Column:
+            near = F.slice(ws, F.greatest(i - reach, F.lit(1)), 2 * reach + 1)
+            return F.get(ws, i - 1).isin(ANCHORS) | (
+                (F.pmod(F.xxhash64(F.get(ws, i - 1)), F.lit(4)) == 0) & ~F.exists(near, lambda w: w.isin(ANCHORS)))
+
+        every = F.sequence(F.lit(1), F.size(ws))
+        return F.transform(F.array(F.filter(every, chosen)), lambda some: chains(
+            ws, F.when(F.size(some) > 0, some).otherwise(every)))[0]
+
+    def chains(ws: Column, places: Column) -> Column:
         found = F.transform(places, lambda i: F.xxhash64(F.get(ws, i - 1), F.slice(
             F.filter(F.slice(ws, i + 1, reach), lambda w: ~w.isin(ANCHORS)), 1, chain)))
-        return F.when(F.size(ws) == 0, F.array().cast("array<bigint>")).when(
-            F.size(places) == 0, F.array(F.xxhash64(ws))).otherwise(F.array_sort(F.array_distinct(found)))
+        return F.when(F.size(ws) == 0, F.array().cast("array<bigint>")).otherwise(F.array_sort(F.array_distinct(found)))
 
     # A one-element transform binds the words once.
     return F.transform(F.array(tokens), spots)[0]
