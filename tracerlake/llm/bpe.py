@@ -37,7 +37,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """Printable bytes stand for themselves, the others for letters from U+0100 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -55,7 +55,7 @@ class WordEncoder:
         self.token = {i: t for t, i in self.vocab.items()}
         self.rank = {tuple(m): i for i, m in enumerate(model["merges"])}
         self.longest = max(len(t.removesuffix(END)) for t in self.vocab)
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.bytes = {c: b for b, c in self.letters.items()}
         self.special = {t.content: (np.array([i], "<u4").tobytes(), t.content) for i, t in self.library.get_added_tokens_decoder().items()}
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None

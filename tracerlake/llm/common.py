@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +42,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def text_slices(batches: Iterator[pd.DataFrame], characters: int = 2_000_000) -> Iterator[pd.DataFrame]:
+    """Batches cut so that their texts have about so many characters; a longer text comes alone."""
+    for batch in batches:
+        ends = batch["text"].str.len().cumsum()
+        for _, rows in batch.groupby((ends - 1).clip(lower=0) // characters, sort=False):
+            yield rows
+
+
 def row_key() -> Column:
     """A 128-bit key of a document row that also works for null and repeated ids."""
     return F.struct(F.xxhash64("doc_id", "text").alias("a"),
