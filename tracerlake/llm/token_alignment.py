@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,34 +30,32 @@ from tracerlake.llm.bpe import byte_letters
 from tracerlake.llm.common import documents, stored, text_slices
 
 STRETCH_END = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED_CHARACTERS = 4_000_000
+REMEMBERED_CHARACTERS = 3_000_000
+LEARNED_TOGETHER = 1000
+SLICE_CHARACTERS = 500_000
 COMMON_PAIRS = 500_000
 
 
-class Stretch:
-    """The alignment of one stretch of text; ``pairs`` are codes of linked ids, ``links`` how often each is linked."""
-
-    __slots__ = ("n_a", "n_b", "n_groups", "groups", "pairs", "links")
-
-    def __init__(self, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]):
-        self.n_a, self.n_b = len(a), len(b)
-        common = sorted(set(a_ends).intersection(b_ends))
-        self.n_groups = len(common)
-        shown, found, i, j = [], {}, 0, 0
-        for end in common:
-            to_i, to_j = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-            left, right = a[i:to_i], b[j:to_j]
-            shown.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            (x, n), (y, m) = (np.unique(ids, return_counts=True) for ids in (left, right)) \
-                if len(left) * len(right) > 64 else ((left, [1] * len(left)), (right, [1] * len(right)))
-            for p, times in zip(x, n):
-                for q, more in zip(y, m):
-                    code = (int(p) << 32) + int(q)
-                    found[code] = found.get(code, 0) + int(times) * int(more)
-            i, j = to_i, to_j
-        self.groups = ";".join(shown)
-        self.pairs = np.fromiter(found.keys(), np.int64, len(found))
-        self.links = np.fromiter(found.values(), np.int64, len(found))
+def align_tokens(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[int, str, bytes, bytes]:
+    """Groups of one stretch: their number, their ids as text, codes of linked ids and how often each is linked."""
+    shown: list[str] = []
+    found: dict[int, int] = {}
+    i = j = 0
+    for end in sorted(set(a_ends).intersection(b_ends)):
+        to_i, to_j = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
+        left, right = a[i:to_i], b[j:to_j]
+        shown.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+        if len(left) == len(right) == 1:
+            code = (left[0] << 32) + right[0]
+            found[code] = found.get(code, 0) + 1
+        else:
+            others = Counter(right).items()
+            for x, n in Counter(left).items():
+                for y, m in others:
+                    code = (x << 32) + y
+                    found[code] = found.get(code, 0) + n * m
+        i, j = to_i, to_j
+    return len(shown), ";".join(shown), array("q", found.keys()).tobytes(), array("q", found.values()).tobytes()
 
 
 class Aligner:
@@ -72,46 +74,58 @@ class Aligner:
         self.whole = [not self.b.is_byte(i) for i in range(len(names))]
         self.b_bytes = [name.replace("▁", " ").encode() if whole else bytes([int(name[3:5], 16)])
                         for name, whole in zip(names, self.whole)]
-        self.known: dict[str, Stretch | None] = {}
+        self.known: dict[str, tuple | None] = {}
         self.size = 0
 
-    @staticmethod
-    def _ends(tokens: list[bytes]) -> list[int]:
-        return np.cumsum([len(t) for t in tokens]).tolist()
-
     def _learn(self, stretches: list[str]) -> None:
-        """Align new stretches; None marks one whose tokens don't spell it exactly."""
-        encoded = self.a.encode_batch([" " + s for s in stretches], add_special_tokens=False)
-        for text, a, b in zip(stretches, encoded, self.b.encode(stretches, return_type="proto")):
-            a_ids, b_ids = a.ids, [p.id for p in b.pieces]
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-            self.known[text] = None
-            if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
-                continue
-            # Offsets count characters and spans count bytes, the added space excepted.
-            a_ends = [end for _, end in a.offsets] if text.isascii() else self._ends(a_bytes)
-            b_ends = [p.end + 1 for p in b.pieces] if all(self.whole[i] for i in b_ids) else self._ends(b_bytes)
-            self.known[text] = Stretch(a_ids, a_ends, b_ids, b_ends)
+        """Align new stretches, encoded as one text; None marks one whose tokens don't spell it exactly."""
+        text = " ".join(stretches)
+        a, pieces = self.a.encode(" " + text, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
+        a_ids, b_ids = a.ids, [p.id for p in pieces]
+        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
+        if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
+            half = len(stretches) // 2
+            if half:
+                self._learn(stretches[:half])
+                self._learn(stretches[half:])
+            else:
+                self.known[text] = None
+            return
+        # Offsets count characters and spans count bytes, the added space excepted.
+        a_ends = [end for _, end in a.offsets] if text.isascii() else list(accumulate(map(len, a_bytes)))
+        b_ends = [p.end + 1 for p in pieces] if all(self.whole[i] for i in b_ids) else list(accumulate(map(len, b_bytes)))
+        end = i = j = 0
+        for stretch in stretches:
+            end += 1 + len(stretch.encode())
+            to_i, to_j = bisect_left(a_ends, end, i) + 1, bisect_left(b_ends, end, j) + 1
+            self.known[stretch] = (to_i - i, to_j - j, *align_tokens(
+                a_ids[i:to_i], a_ends[i:to_i], b_ids[j:to_j], b_ends[j:to_j]))
+            i, j = to_i, to_j
 
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """Per text: n_a, n_b, n_groups, groups, pairs and links; zeros and no pairs without tokens."""
-        cut = [STRETCH_END.split(t) if t else [] for t in texts]
-        new = list({s for parts in cut for s in parts if s not in self.known})
-        if new:
-            self._learn(new)
-            self.size += sum(map(len, new))
+        if self.size > REMEMBERED_CHARACTERS:
+            self.known.clear()
+            self.size = 0
+        none = np.zeros(0, np.int64)
+        cut = [STRETCH_END.split(text) if text else [] for text in texts]
+        new = {s for parts in cut for s in parts if s not in self.known}
+        # White space at the end of a text would run on into the next stretch.
+        open_ends = [s for s in new if s[-1].isspace()]
+        closed = list(new.difference(open_ends))
+        for group in [[s] for s in open_ends] + [closed[i:i + LEARNED_TOGETHER]
+                                                 for i in range(0, len(closed), LEARNED_TOGETHER)]:
+            self._learn(group)
+        self.size += sum(map(len, new))
         for parts in cut:
             found = [self.known[s] for s in parts]
             if not found or None in found:
-                yield 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+                yield 0, 0, 0, "", none, none
                 continue
-            pairs, place = np.unique(np.concatenate([f.pairs for f in found]), return_inverse=True)
-            links = np.bincount(place, np.concatenate([f.links for f in found]), len(pairs)).astype(np.int64)
-            yield (sum([f.n_a for f in found]), sum([f.n_b for f in found]), sum([f.n_groups for f in found]),
-                   ";".join([f.groups for f in found]), pairs, links)
-        if self.size > REMEMBERED_CHARACTERS:
-            self.known.clear()
-            self.size = 0
+            n_a, n_b, n_groups, groups, pairs, links = zip(*found)
+            codes, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
+            counts = np.bincount(place, np.frombuffer(b"".join(links), np.int64), len(codes)).astype(np.int64)
+            yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), codes, counts
 
 
 @lru_cache(maxsize=1)
@@ -137,7 +151,7 @@ def align_documents(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     left out; every row is aligned on its own.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, SLICE_CHARACTERS):
             found = list(aligner(byte_bpe, pieces).align(rows["text"].tolist()))
             columns = {f.name: list(values) for f, values in zip(ALIGNED, zip(*found))}
             yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), **columns})
