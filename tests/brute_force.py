@@ -47,12 +47,17 @@ def _no_dupes(pairs):
     return dict(pairs)
 
 
-def parse(body):
+def response(body):
+    """The parsed response, or None when not valid JSON; the last value of a repeated key counts."""
+    return parse(body, dict)
+
+
+def parse(body, pairs=_no_dupes):
     """The parsed document, or None when not valid JSON or keys repeat."""
     if body is None:
         return None
     try:
-        return json.loads(body, object_pairs_hook=_no_dupes,
+        return json.loads(body, object_pairs_hook=pairs,
                           parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except (ValueError, RecursionError):
         return None
@@ -131,7 +136,7 @@ def array_state(doc, key):
 def decode_pages(rows, key, fields, extra=()):
     out = []
     for r in rows:
-        doc = parse(r["body"])
+        doc = response(r["body"])
         if isinstance(doc, dict) and isinstance(doc.get(key), list):
             for pos, e in enumerate(doc[key]):
                 values, problem = decode_element(e, fields)
@@ -141,7 +146,7 @@ def decode_pages(rows, key, fields, extra=()):
 
 def details_verdict(r):
     """(accepted, reason, headers_loaded, details_loaded)."""
-    doc = parse(r["body"])
+    doc = response(r["body"])
     hs, as_ = array_state(doc, "observation_headers"), array_state(doc, "observation_details")
     if hs == "unparsable":
         return False, "unparsable", 0, 0
@@ -165,7 +170,7 @@ def details_verdict(r):
 
 
 def summary_page_valid(r):
-    doc = parse(r["body"])
+    doc = response(r["body"])
     st = array_state(doc, "observation_summary")
     if st not in ("items", "empty"):
         return False, st, None

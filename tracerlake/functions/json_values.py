@@ -1,6 +1,6 @@
 """Strict, typed decoding of JSON documents held in string columns.
 
-Bodies are parsed once into Spark's ``VARIANT`` type; every check below is a
+Bodies, or their elements, are parsed once into Spark's ``VARIANT`` type; every check below is a
 built-in expression over it, so decoding runs inside whole-stage code
 generation with no Python. Typing is exact, never coercing:
 
@@ -82,20 +82,57 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def array_state(doc: Column, key: str) -> Column:
-    """How a top-level array of a response looks before decoding.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               "maxStringLen": str(2**31 - 1)}
 
-    'unparsable' (not JSON or not an object), 'missing', 'null', 'not_array',
-    'empty' or 'items'.
+
+def response_arrays(body: Column, names: Sequence[str]) -> Column:
+    """The named top-level arrays of a response body, read without holding the body as one value.
+
+    Each array is split into elements while the text is read, so only single
+    elements have to fit into a VARIANT, not the whole body. The result is a
+    struct with a field per name: ``items`` (array<variant>, null unless the
+    value is an array) and ``state``: 'unparsable' (not JSON, followed by other
+    text, or not an object), 'missing', 'null', 'not_array', 'empty' or
+    'items'. Of a repeated top-level key the last value counts; a key repeated
+    inside an element makes the body unparsable.
     """
-    v = member(doc, key)
-    t = json_type(v)
-    return (F.when(~is_object(doc), F.lit("unparsable"))
-            .when(v.isNull(), F.lit("missing"))
-            .when(t == "VOID", F.lit("null"))
-            .when(~t.startswith("ARRAY"), F.lit("not_array"))
-            .when(F.size(as_array(v)) == 0, F.lit("empty"))
-            .otherwise(F.lit("items")))
+    # Text after the value breaks this array or moves its last element.
+    wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{BODY_END}":0}}]'))
+    quoted = [f"`{n}`" for n in names]
+
+    def read(shape: str) -> Column:
+        return F.from_json(wrapped, f"array<{shape}>", STRICT_JSON)
+
+    def fields(element: str) -> str:
+        return f"struct<{', '.join(f'{q}: array<{element}>' for q in quoted)}, `{BODY_END}`: int>"
+
+    def ended(elements: Column, end: Column) -> Column:
+        return F.coalesce((F.size(elements) == 2) & elements[0].isNotNull() & end.isNotNull(), F.lit(False))
+
+    def states(split: Column) -> Column:
+        first = split[0]
+        all_arrays = F.coalesce(*[F.when(first[n].isNull(), F.lit(False)) for n in names], F.lit(True))
+        # Only bodies that lack an array are read again, to learn why.
+        again = F.array(F.when(~all_arrays, F.struct(read("map<string,string>").alias("text"),
+                                                     read(fields("string")).alias("split"))))
+
+        def classify(other: Column) -> Column:
+            text, whole = other["text"], ended(split, split[1][BODY_END])
+            broken = F.coalesce(*[F.when(first[n].isNull() & other["split"][0][n].isNotNull(), F.lit(True))
+                                  for n in names], F.lit(False))
+            usable = whole & (all_arrays | (ended(text, text[1][BODY_END]) & ~broken))
+            return F.struct(*[F.struct(
+                F.when(~usable, F.lit("unparsable"))
+                .when(F.size(first[n]) > 0, F.lit("items")).when(first[n].isNotNull(), F.lit("empty"))
+                .when(~F.map_contains_key(text[0], F.lit(n)), F.lit("missing"))
+                .when(text[0][n].isNull(), F.lit("null")).otherwise(F.lit("not_array")).alias("state"),
+                F.when(usable, first[n]).alias("items")).alias(n) for n in names])
+
+        return F.transform(again, classify)[0]
+
+    # A one-element transform reads the body once.
+    return F.transform(F.array(read(fields("variant"))), states)[0]
 
 
 def _field_parts(m: Column, name: str) -> Column:
@@ -127,9 +164,9 @@ def _decode_value(p: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, invalid
 
 
-def decode_array(doc: Column, key: str, fields: Sequence[tuple[str, T.DataType]],
+def decode_array(items: Column, fields: Sequence[tuple[str, T.DataType]],
                  keep_keys: bool = False) -> Column:
-    """Every element of a top-level array, decoded; null when not an array.
+    """Every element of an array of variants, decoded; null for a null array.
 
     Each element becomes a struct of the decoded fields (invalid ones null)
     and ``problem``: null for a clean element, else 'not_object',
@@ -142,7 +179,7 @@ def decode_array(doc: Column, key: str, fields: Sequence[tuple[str, T.DataType]]
     and each field's type and text are computed once.
     """
     declared = F.array(*[F.lit(n) for n, _ in fields])
-    objects = F.transform(as_array(member(doc, key)), lambda e: F.struct(
+    objects = F.transform(items, lambda e: F.struct(
         as_map(e).alias("m"), is_object(e).alias("obj")))
     parts = F.transform(objects, lambda x: F.struct(
         x["obj"].alias("obj"), F.map_keys(x["m"]).alias("keys"),

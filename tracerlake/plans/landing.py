@@ -42,12 +42,13 @@ def summary_pages(responses: DataFrame) -> DataFrame:
     is an array (empty allowed) and every element decodes cleanly.
     """
     parsed = responses.select("response_id", "snapshot_no", "page_no", "environment",
-                              "received_at", J.parse(F.col("body")).alias("doc"))
-    doc = F.col("doc")
+                              "received_at",
+                              J.response_arrays(F.col("body"), [SUMMARY_ARRAY]).alias("doc"))
+    page = F.col("doc")[SUMMARY_ARRAY]
     pages = parsed.select(
         "response_id", "snapshot_no", "page_no", "environment", "received_at",
-        J.array_state(doc, SUMMARY_ARRAY).alias("state"),
-        J.decode_array(doc, SUMMARY_ARRAY, SUMMARY_FIELDS).alias("elements"))
+        page["state"].alias("state"),
+        J.decode_array(page["items"], SUMMARY_FIELDS).alias("elements"))
     return pages.select(
         "*",
         (F.col("state").isin("items", "empty") & J.all_clean(F.col("elements")))
@@ -57,9 +58,10 @@ def summary_pages(responses: DataFrame) -> DataFrame:
 
 def decode_summary_pages(responses: DataFrame) -> DataFrame:
     """Every element of every page that carries an array, decoded, with its problem."""
-    parsed = responses.select("response_id", J.parse(F.col("body")).alias("doc"))
+    parsed = responses.select("response_id",
+                              J.response_arrays(F.col("body"), [SUMMARY_ARRAY]).alias("doc"))
     elements = parsed.select("response_id", F.posexplode(
-        J.as_array(J.member(F.col("doc"), SUMMARY_ARRAY))).alias("position", "e"))
+        F.col("doc")[SUMMARY_ARRAY]["items"]).alias("position", "e"))
     elements = elements.withColumn("position", F.col("position").cast("int"))
     return J.decode_rows(elements, "e", SUMMARY_FIELDS, ["response_id", "position"])
 
@@ -110,15 +112,14 @@ def details_checked(responses: DataFrame) -> DataFrame:
     'not_array', 'bad_header', 'missing_required' or 'bad_answer'.
     """
     parsed = responses.select("response_id", "environment", "received_at",
-                              J.parse(F.col("body")).alias("doc"))
-    doc = F.col("doc")
+                              J.response_arrays(F.col("body"), [HEADERS_ARRAY, ANSWERS_ARRAY])
+                              .alias("doc"))
+    headers_in, answers_in = F.col("doc")[HEADERS_ARRAY], F.col("doc")[ANSWERS_ARRAY]
     base = parsed.select(
         "response_id", "environment", "received_at",
-        J.array_state(doc, HEADERS_ARRAY).alias("header_state"),
-        J.array_state(doc, ANSWERS_ARRAY).alias("answer_state"),
-        J.decode_array(doc, HEADERS_ARRAY, HEADER_FIELDS, keep_keys=True)
-        .alias("raw_headers"),
-        J.decode_array(doc, ANSWERS_ARRAY, ANSWER_FIELDS).alias("answers"))
+        headers_in["state"].alias("header_state"), answers_in["state"].alias("answer_state"),
+        J.decode_array(headers_in["items"], HEADER_FIELDS, keep_keys=True).alias("raw_headers"),
+        J.decode_array(answers_in["items"], ANSWER_FIELDS).alias("answers"))
 
     def filled(h):
         cols = []
@@ -174,9 +175,9 @@ def accepted_answer_rows(checked: DataFrame) -> DataFrame:
 
 def _split(responses: DataFrame, array: str, fields) -> DataFrame:
     parsed = responses.select("response_id", "environment",
-                              J.parse(F.col("body")).alias("doc"))
+                              J.response_arrays(F.col("body"), [array]).alias("doc"))
     elements = parsed.select("response_id", "environment", F.posexplode(
-        J.as_array(J.member(F.col("doc"), array))).alias("position", "e"))
+        F.col("doc")[array]["items"]).alias("position", "e"))
     elements = elements.withColumn("position", F.col("position").cast("int"))
     return J.decode_rows(elements, "e", fields, ["response_id", "position", "environment"])
 
@@ -203,11 +204,10 @@ def response_envelopes(summary_responses: DataFrame,
                        details_responses: DataFrame) -> DataFrame:
     """State and length of every array each landed body should carry."""
     def arrays(df, source, names):
-        df = df.select("response_id", J.parse(F.col("body")).alias("doc"))
-        doc = F.col("doc")
+        df = df.select("response_id", J.response_arrays(F.col("body"), names).alias("doc"))
         entries = F.array(*[F.struct(
-            F.lit(n).alias("array_name"), J.array_state(doc, n).alias("state"),
-            F.size(J.as_array(J.member(doc, n))).alias("n")) for n in names])
+            F.lit(n).alias("array_name"), F.col("doc")[n]["state"].alias("state"),
+            F.size(F.col("doc")[n]["items"]).alias("n")) for n in names])
         return (df.select("response_id", F.explode(entries).alias("a"))
                 .select(F.lit(source).alias("source"), "response_id",
                         "a.array_name", "a.state",
@@ -228,11 +228,10 @@ def undeclared_keys(summary_responses: DataFrame, details_responses: DataFrame)
             F.coalesce(F.map_keys(J.as_map(e)), F.array().cast("array<string>")), allowed)
 
     def keys(df, names):
-        df = df.select("response_id", J.parse(F.col("body")).alias("doc"))
-        doc = F.col("doc")
+        df = df.select("response_id", J.response_arrays(F.col("body"), names).alias("doc"))
         per_array = F.array(*[F.struct(
             F.lit(n).alias("array_name"),
-            F.transform(J.as_array(J.member(doc, n)), extra_keys(n)).alias("extra"))
+            F.transform(F.col("doc")[n]["items"], extra_keys(n)).alias("extra"))
             for n in names])
         return (df.select("response_id", F.explode(per_array).alias("a"))
                 .select("response_id", "a.array_name", F.explode("a.extra").alias("extra"))
