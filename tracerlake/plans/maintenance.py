@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracerlake.functions.time import utc_day
+from tracerlake.sinks import batches as B
 from tracerlake.sinks import catalog as C
 from tracerlake.tables import OBSERVATION_HEADERS
 
@@ -22,7 +23,7 @@ def expire_header_days(spark: SparkSession, database: str, days: int,
                        as_of: dt.datetime) -> DataFrame:
     """Drop header day partitions on or before date(as_of) minus ``days``.
 
-    Whole partitions leave the catalog in one statement; later and
+    All expired days disappear for readers in one statement; later and
     future-dated days stay. An ``as_of`` without a time zone is UTC. The period is checked before anything changes,
     and the rows removed are counted before the drop from the expiring
     partitions alone. Returns (environment, observation_day, rows_removed);
@@ -33,7 +34,6 @@ def expire_header_days(spark: SparkSession, database: str, days: int,
             f"retention must be {MIN_RETENTION_DAYS} to {MAX_RETENTION_DAYS} days, not {days}")
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    expired = C.expired_header_days(spark, database, days, as_of)
     cutoff = as_of.astimezone(dt.timezone.utc).date() - dt.timedelta(days=days)
     table = spark.table(C.qualified(database, OBSERVATION_HEADERS.name))
     removed = (table.where(F.col("observation_day") <= F.lit(cutoff))
@@ -41,8 +41,10 @@ def expire_header_days(spark: SparkSession, database: str, days: int,
                .agg(F.count(F.lit(1)).alias("rows_removed")))
     # Counted before the partitions go; the result is small (one row per day).
     report = removed.collect()
-    C.drop_partitions(spark, database, OBSERVATION_HEADERS.name, expired)
-    spark.sql(f"REFRESH TABLE {C.qualified(database, OBSERVATION_HEADERS.name)}")
+    name = OBSERVATION_HEADERS.name
+    B.commit(spark, database, {}, B.live_pieces(spark, database, name).where(F.col("observation_day") <= F.lit(cutoff)))
+    C.drop_partitions(spark, database, name, [
+        p for p in C.partitions(spark, database, name) if p["observation_day"] <= cutoff.isoformat()])
     return spark.createDataFrame(
         [tuple(r) for r in report],
         "environment string, observation_day date, rows_removed bigint")

@@ -5,14 +5,12 @@ metastore on a cluster). The catalog decides what is visible: files become
 part of a table only when their partition is registered, so a write that
 stops midway never shows partial data.
 
-* Appends carry a ``load_batch`` partition column. A batch's files are
-  written under dynamic partition overwrite, which replaces only that
-  batch's folders, and then registered in one catalog statement: rerunning a
-  batch after a stop rewrites it instead of duplicating it.
+* Appends go to tables of load batches (``sinks.batches``): all rows of a
+  batch, in every table it touches, become visible in one catalog statement.
 * The summary is replaced one environment at a time: the snapshot is written
   to a fresh folder, then the environment's partition is pointed at it.
   Until the switch the previous rows stay readable.
-* Retention drops whole day partitions from the catalog.
+* Retention hides whole day partitions in one statement, then drops them.
 """
 
 from __future__ import annotations
@@ -25,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracerlake.functions.time import utc_day
+from tracerlake.sinks import batches as B
+from tracerlake.sinks.batches import LOAD_BATCH
 from tracerlake.tables import ALL_TABLES, OBSERVATION_HEADERS, TableDef
 
-LOAD_BATCH = "load_batch"
-
 # Partition columns per table as stored: appended tables add the load batch.
 STORED_PARTITIONS = {
     "programs": ("environment",),
@@ -55,6 +53,12 @@ def qualified(database: str, table: str) -> str:
     return f"{database}.{table}"
 
 
+def stored_table(database: str, name: str) -> str:
+    """The table that holds a warehouse or log table's files: appended tables keep theirs apart."""
+    appended = name in (INGEST_LOG, DETAILS_QUARANTINE) or LOAD_BATCH in STORED_PARTITIONS.get(name, ())
+    return qualified(database, B.stored_name(name) if appended else name)
+
+
 def stored_columns(tdef: TableDef) -> list[tuple[str, T.DataType]]:
     """Data columns first, then partition columns in partition order."""
     parts = STORED_PARTITIONS[tdef.name]
@@ -76,14 +80,17 @@ def provision_tables(spark: SparkSession, database: str, root: str,
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
               f"LOCATION '{root.rstrip('/')}/_{database}.db'")
+    B.provision_live_batches(spark, database, root)
     names = []
     for name in tables:
         tdef = ALL_TABLES[name]
         parts = ", ".join(STORED_PARTITIONS[name])
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} "
+            f"CREATE TABLE IF NOT EXISTS {stored_table(database, name)} "
             f"({_ddl(stored_columns(tdef))}) USING parquet PARTITIONED BY ({parts}) "
             f"LOCATION '{root.rstrip('/')}/{name}'")
+        if LOAD_BATCH in STORED_PARTITIONS[name]:
+            B.provision_live_view(spark, database, name, STORED_PARTITIONS[name])
         names.append(qualified(database, name))
     return names
 
@@ -92,15 +99,18 @@ def provision_logs(spark: SparkSession, database: str, root: str) -> None:
     """Create the ingest log and quarantine tables unless they exist."""
     base = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/_{database}.db'")
+    B.provision_live_batches(spark, database, root)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(database, INGEST_LOG)} "
+        f"CREATE TABLE IF NOT EXISTS {stored_table(database, INGEST_LOG)} "
         f"({_ddl([(f.name, f.dataType) for f in INGEST_LOG_SCHEMA.fields])}) "
         f"USING parquet PARTITIONED BY ({LOAD_BATCH}) LOCATION '{base}/{INGEST_LOG}'")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(database, DETAILS_QUARANTINE)} "
+        f"CREATE TABLE IF NOT EXISTS {stored_table(database, DETAILS_QUARANTINE)} "
         f"(response_id BIGINT, environment STRING, received_at TIMESTAMP, reason STRING, "
         f"body STRING, {LOAD_BATCH} BIGINT) USING parquet PARTITIONED BY ({LOAD_BATCH}) "
         f"LOCATION '{base}/{DETAILS_QUARANTINE}'")
+    for name in (INGEST_LOG, DETAILS_QUARANTINE):
+        B.provision_live_view(spark, database, name, (LOAD_BATCH,))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified(database, SUMMARY_QUARANTINE)} "
         f"(response_id BIGINT, environment STRING, snapshot_no BIGINT, reason STRING, "
@@ -129,12 +139,9 @@ def append_batch(df: DataFrame, spark: SparkSession, database: str, name: str,
                  load_batch: int) -> None:
     """Append rows as one load batch; rerunning the same batch replaces it.
 
-    The batch's files are written first and registered in one catalog
-    statement afterwards, so readers see all of the batch or none of it.
+    Readers see all rows of a new batch or none.
     """
-    specs = write_unregistered(df, spark, database, name, load_batch)
-    register_partitions(spark, database, name, specs)
-    spark.sql(f"REFRESH TABLE {qualified(database, name)}")
+    B.commit(spark, database, {name: write_batch(df, spark, database, name, load_batch)})
 
 
 def load_table(df: DataFrame, spark: SparkSession, database: str, name: str,
@@ -176,7 +183,7 @@ def _q(value: str) -> str:
 def partitions(spark: SparkSession, database: str, name: str) -> list[dict]:
     """The registered partitions of a table as dictionaries of text values."""
     out = []
-    for (spec,) in spark.sql(f"SHOW PARTITIONS {qualified(database, name)}").collect():
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {stored_table(database, name)}").collect():
         out.append(dict(part.split("=", 1) for part in spec.split("/")))
     return out
 
@@ -197,7 +204,7 @@ def drop_partitions(spark: SparkSession, database: str, name: str, specs: list[d
     clauses = ", ".join(
         "PARTITION (" + ", ".join(f"{c} = {literal(c, v)}" for c, v in spec.items()) + ")"
         for spec in specs)
-    spark.sql(f"ALTER TABLE {qualified(database, name)} DROP IF EXISTS {clauses}")
+    spark.sql(f"ALTER TABLE {stored_table(database, name)} DROP IF EXISTS {clauses}")
 
 
 def _unescape(value: str) -> str:
@@ -206,15 +213,6 @@ def _unescape(value: str) -> str:
     return unquote(value)
 
 
-def expired_header_days(spark: SparkSession, database: str, days: int,
-                        as_of: dt.datetime) -> list[dict]:
-    """Header partitions whose day is on or before date(as_of) minus ``days``."""
-    cutoff = (as_of.astimezone(dt.timezone.utc).date() if as_of.tzinfo else as_of.date())
-    cutoff = cutoff - dt.timedelta(days=days)
-    return [p for p in partitions(spark, database, OBSERVATION_HEADERS.name)
-            if dt.date.fromisoformat(p["observation_day"]) <= cutoff]
-
-
 def rewrite_clustered(spark: SparkSession, database: str, name: str, keys: list[str],
                       versions_root: str, files_per_partition: int | None = None) -> str:
     """Rewrite a table partitioned by environment with rows sorted by ``keys``.
@@ -256,22 +254,18 @@ def declared(df: DataFrame, name: str) -> DataFrame:
     return df.select(*ALL_TABLES[name].names)
 
 
+def write_batch(df: DataFrame, spark: SparkSession, database: str, name: str,
+                load_batch: int) -> list[dict]:
+    """Write and register one load batch of a table, without showing it to readers.
 
-def write_unregistered(df: DataFrame, spark: SparkSession, database: str, name: str,
-                       load_batch: int) -> list[dict]:
-    """Write one load batch's files under the table folder without registering them.
-
-    The files stay invisible to the catalog table until ``register_partitions``;
-    rewriting the same batch replaces its folders (dynamic partition
-    overwrite), so a retried batch never doubles. Returns the partition specs
-    written, one per (environment[, day]); their number is bounded by the
-    environments and days a batch touches.
+    ``batches.commit`` shows it. Rewriting the same batch replaces its folders.
+    Returns the partitions written, one per (environment[, day]); their number
+    is bounded by the environments and days a batch touches.
     """
     tdef = ALL_TABLES[name]
     rows = with_stored_columns(df, name, load_batch)
     parts = list(STORED_PARTITIONS[name])
     keys = [k for k in tdef.cluster_by if k not in parts]
-    location = table_location(spark, database, name)
     specs = [r.asDict() for r in rows.select(*parts).distinct().collect()]
     # Range partitioning on the partition columns and then the cluster keys
     # (or the first data column) splits a large day across several tasks
@@ -279,11 +273,26 @@ def write_unregistered(df: DataFrame, spark: SparkSession, database: str, name:
     spread = keys or [stored_columns(tdef)[0][0]]
     out = (rows.repartitionByRange(*[F.col(c) for c in parts + spread])
            .sortWithinPartitions(*parts, *spread))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(location))
+    _write_partitions(out, spark, database, name, parts, specs)
     return specs
 
 
+def write_log_batch(df: DataFrame, spark: SparkSession, database: str, name: str,
+                    load_batch: int) -> list[dict]:
+    """Write and register one load batch of a log table, without showing it to readers."""
+    specs = [{LOAD_BATCH: load_batch}]
+    _write_partitions(df.withColumn(LOAD_BATCH, F.lit(load_batch).cast("bigint")), spark, database, name,
+                      [LOAD_BATCH], specs)
+    return specs
+
+
+def _write_partitions(rows: DataFrame, spark: SparkSession, database: str, name: str,
+                      parts: list[str], specs: list[dict]) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(table_location(spark, database, name)))
+    register_partitions(spark, database, name, specs)
+
+
 def register_partitions(spark: SparkSession, database: str, name: str,
                         specs: list[dict]) -> None:
     """Make written partitions part of the table in one catalog statement."""
@@ -304,7 +313,9 @@ def register_partitions(spark: SparkSession, database: str, name: str,
         path = "/".join(f"{c}={_path_value(v)}" for c, v in spec.items())
         cols = ", ".join(f"{c} = {literal(c, v)}" for c, v in spec.items())
         clauses.append(f"PARTITION ({cols}) LOCATION '{location}/{path}'")
-    spark.sql(f"ALTER TABLE {qualified(database, name)} ADD IF NOT EXISTS " + " ".join(clauses))
+    table = stored_table(database, name)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(clauses))
+    spark.sql(f"REFRESH TABLE {table}")
 
 
 def _path_value(v) -> str:
@@ -314,7 +325,7 @@ def _path_value(v) -> str:
 
 
 def table_location(spark: SparkSession, database: str, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, name)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {stored_table(database, name)}").collect()
     for r in rows:
         if r[0] == "Location":
             return r[1].rstrip("/")
@@ -322,4 +333,4 @@ def table_location(spark: SparkSession, database: str, name: str) -> str:
 
 
 def _column_types(spark: SparkSession, database: str, name: str) -> dict:
-    return {f.name: f.dataType for f in spark.table(qualified(database, name)).schema.fields}
+    return {f.name: f.dataType for f in spark.table(stored_table(database, name)).schema.fields}
