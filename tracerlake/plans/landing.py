@@ -35,18 +35,18 @@ HEADER_REQUIRED_AFTER_FILL = ("tracer_id", "observation_id", "observation_title"
 
 # --- summary pages -----------------------------------------------------------
 
-def summary_pages(responses: DataFrame) -> DataFrame:
-    """One row per landed page: state, decoded elements and validity.
+def summary_pages(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per landed page: state, decoded elements and validity, and the ``keep`` columns.
 
     A page is valid when its body is an object whose ``observation_summary``
     is an array (empty allowed) and every element decodes cleanly.
     """
     parsed = responses.select("response_id", "snapshot_no", "page_no", "environment",
-                              "received_at",
+                              "received_at", *keep,
                               J.response_arrays(F.col("body"), [SUMMARY_ARRAY]).alias("doc"))
     page = F.col("doc")[SUMMARY_ARRAY]
     pages = parsed.select(
-        "response_id", "snapshot_no", "page_no", "environment", "received_at",
+        "response_id", "snapshot_no", "page_no", "environment", "received_at", *keep,
         page["state"].alias("state"),
         J.decode_array(page["items"], SUMMARY_FIELDS).alias("elements"))
     return pages.select(
@@ -90,7 +90,7 @@ def summary_rejected_pages(responses: DataFrame) -> DataFrame:
     return rejected_pages(summary_pages(responses))
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
+def rejected_pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Invalid pages of ``summary_pages`` output with reason and first problem."""
     pages = pages.where(~F.col("valid"))
     reason = (F.when(F.col("state").isin("unparsable", "missing", "null", "not_array"),
@@ -98,7 +98,7 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
               .otherwise(F.lit("bad_element")))
     return pages.select(
         "response_id", "environment", "snapshot_no", reason.alias("reason"),
-        F.when(reason == "bad_element", F.col("first_problem")).alias("first_problem"))
+        F.when(reason == "bad_element", F.col("first_problem")).alias("first_problem"), *keep)
 
 
 # --- details responses ---------------------------------------------------------

@@ -167,15 +167,32 @@ def replace_environment(spark: SparkSession, database: str, name: str, env: str,
     data_cols = [n for n, _ in stored_columns(tdef) if n not in STORED_PARTITIONS[name]]
     (rows.select(*[F.col(n).cast(tdef.type_of(n)) for n in data_cols])
      .write.mode("errorifexists").parquet(location))
-    table = qualified(database, name)
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (environment='{_q(env)}') "
-              f"LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {table} PARTITION (environment='{_q(env)}') "
-              f"SET LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {table}")
+    point_environment(spark, database, name, env, location)
     return location
 
 
+def point_environment(spark: SparkSession, database: str, name: str, env: str,
+                      location: str | None) -> None:
+    """Let an environment's partition show the files of a folder; None leaves it without rows."""
+    table, partition = qualified(database, name), f"PARTITION (environment='{_q(env)}')"
+    if location is None:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+    else:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
+def environment_location(spark: SparkSession, database: str, name: str, env: str) -> str | None:
+    """The folder an environment's partition shows; None if there is no such partition."""
+    if {"environment": env} not in [
+            {k: _unescape(v) for k, v in p.items()} for p in partitions(spark, database, name)]:
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, name)} "
+                     f"PARTITION (environment='{_q(env)}')").collect()
+    return next(r[1] for r in rows if r[0] == "Location")
+
+
 def _q(value: str) -> str:
     return str(value).replace("\\", "\\\\").replace("'", "\\'")
 
