@@ -240,7 +240,7 @@ def values(doc):
         num = float(d)
     elif isinstance(d, (int, float)):
         num = float(d)
-    if num is None or not (1 <= num <= 365):
+    if num is None or not (0 < num <= 365):
         out.append((1, "partition_expiration_days must be between 1 and 365"))
     env = b.get("environment")
     if not (isinstance(env, str) and env in ("production", "development", "testing")):
@@ -283,8 +283,8 @@ def request_message(handler, body):
         valid = body is not None
     except ValueError:
         doc, valid = None, False
-    empty = not valid or doc == {} or doc == []
-    keys = set(doc) if isinstance(doc, dict) else set()
+    empty = not valid or not doc
+    keys = doc if isinstance(doc, (dict, list, str)) else ()
     if handler == "summary":
         return "Missing required authentication headers" if empty or "auth_headers" not in keys else None
     if handler == "details":
@@ -296,35 +296,42 @@ def request_message(handler, body):
     return None
 
 
-def scope_slices(request_id, handler, body):
-    if handler != "details":
-        return []
+def scope(body):
+    """(sites, first day, last day) of a details request, or None if a field is missing or malformed."""
     doc = parse(body)
     if not isinstance(doc, dict):
-        return []
+        return None
     for k in ("auth_headers", "site_ids", "from_date", "thru_date"):
         if doc.get(k) is None:
-            return []
+            return None
     s, f, t = doc["site_ids"], doc["from_date"], doc["thru_date"]
     if not all(isinstance(x, str) for x in (s, f, t)):
-        return []
+        return None
     sites = []
     for piece in s.split(","):
         piece = piece.strip(" \t\n\r\f\v")
         if not DIGITS.fullmatch(piece) or not (INT_MIN <= int(piece) <= INT_MAX):
-            return []
+            return None
         sites.append(int(piece))
     try:
         if not (re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", f) and
                 re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t)):
-            return []
+            return None
         d0, d1 = dt.date.fromisoformat(f), dt.date.fromisoformat(t)
     except ValueError:
+        return None
+    return sorted(set(sites)), d0, d1
+
+
+def scope_slices(request_id, handler, body):
+    asked = scope(body) if handler == "details" else None
+    if asked is None:
         return []
+    sites, _, last = asked
     out = []
-    for site in sorted(set(sites)):
-        d = d0
-        while d <= d1:
+    for site in sites:
+        d = asked[1]
+        while d <= last:
             out.append((request_id, site, d))
             d += dt.timedelta(days=1)
     return out

@@ -82,20 +82,37 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def top_level_names(body: Column) -> Column:
+    """The top-level keys of an object body, or the elements of an array body as text.
+
+    Null for any other body and for text that isn't JSON. Repeated keys are allowed.
+    """
+    end = F.lit(BODY_END)
+    keyed = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{BODY_END}":0}}]')),
+                        "array<map<string,string>>", STRICT_JSON)
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(f',["{BODY_END}"]]')), "array<array<string>>", STRICT_JSON)
+    keys = F.transform(F.array(keyed), lambda v: F.when(
+        (F.size(v) == 2) & F.map_contains_key(v[1], end), F.map_keys(v[0])))[0]
+    elements = F.transform(F.array(listed), lambda v: F.when(
+        (F.size(v) == 2) & F.array_contains(v[1], end), v[0]))[0]
+    return F.coalesce(keys, elements)
+
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "maxStringLen": str(2**31 - 1)}
 
 
-def response_arrays(body: Column, names: Sequence[str]) -> Column:
+def response_arrays(body: Column, names: Sequence[str], element: str = "variant") -> Column:
     """The named top-level arrays of a response body, read without holding the body as one value.
 
     Each array is split into elements while the text is read, so only single
     elements have to fit into a VARIANT, not the whole body. The result is a
-    struct with a field per name: ``items`` (array<variant>, null unless the
-    value is an array) and ``state``: 'unparsable' (not JSON, followed by other
+    struct with a field per name: ``items`` (an array of ``element``, null unless
+    the value is an array) and ``state``: 'unparsable' (not JSON, followed by other
     text, or not an object), 'missing', 'null', 'not_array', 'empty' or
     'items'. Of a repeated top-level key the last value counts; a key repeated
-    inside an element makes the body unparsable.
+    inside an element makes the body unparsable, unless ``element`` is string,
+    which takes elements as they are.
     """
     # Text after the value breaks this array or moves its last element.
     wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{BODY_END}":0}}]'))
@@ -132,7 +149,7 @@ def response_arrays(body: Column, names: Sequence[str]) -> Column:
         return F.transform(again, classify)[0]
 
     # A one-element transform reads the body once.
-    return F.transform(F.array(read(fields("variant"))), states)[0]
+    return F.transform(F.array(read(fields(element))), states)[0]
 
 
 def _field_parts(m: Column, name: str) -> Column:

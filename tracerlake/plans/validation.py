@@ -153,7 +153,7 @@ def value_errors() -> Column:
     days, dt_ = _at(doc, days_path), F.col(_type_col(days_path))
     number = (F.when(dt_ == "bool", F.try_variant_get(days, "$", "boolean").cast("double"))
               .when(dt_.isin("int", "float"), F.try_variant_get(days, "$", "double")))
-    rule1 = b_ok & F.coalesce(number.between(1, 365), F.lit(False))
+    rule1 = b_ok & F.coalesce((number > 0) & (number <= 365), F.lit(False))
     env_path = "gcp.bigquery.environment"
     rule2 = b_ok & F.coalesce((F.col(_type_col(env_path)) == "str")
                               & F.try_variant_get(_at(doc, env_path), "$", "string")
@@ -266,22 +266,28 @@ DETAILS_FIELDS = ("auth_headers", "site_ids", "from_date", "thru_date")
 def request_checks(requests: DataFrame) -> DataFrame:
     """(request_id, handler, ok, message) with the handlers' exact messages.
 
-    A body is empty when null, not valid JSON, ``{}`` or ``[]``; a JSON value
-    other than an object has no keys; a key holding null is present.
+    A body is empty when null, not valid JSON, or one of the JSON values null,
+    false, zero, ``""``, ``[]`` and ``{}``. An object has its top-level keys as
+    fields, a key holding null included; an array its elements; a string every
+    field whose name it contains.
     """
-    requests = requests.select("request_id", "handler", "body",
+    requests = requests.select("request_id", "handler", J.top_level_names(F.col("body")).alias("names"),
                                J.parse(F.col("body")).alias("doc"))
-    body, doc = F.col("body"), F.col("doc")
-    raw_keys = F.json_object_keys(body)
-    valid = doc.isNotNull() | raw_keys.isNotNull()
-    keys = F.coalesce(F.map_keys(J.as_map(doc)), raw_keys, F.array().cast("array<string>"))
-    empty = (~F.coalesce(valid, F.lit(False))
-             | (J.is_object(doc) & (F.size(keys) == 0))
-             | (J.is_array(doc) & (F.size(J.as_array(doc)) == 0)))
-    summary_msg = F.when(empty | ~F.array_contains(keys, "auth_headers"), F.lit(SUMMARY_MESSAGE))
+    names, doc = F.col("names"), F.col("doc")
+    kind, text = J.json_type(doc), F.try_variant_get(doc, "$", "string")
+    nothing = ((kind == "VOID") | ((kind == "STRING") & (text == ""))
+               | ((kind == "BOOLEAN") & (text == "false"))
+               | (~kind.isin("STRING", "BOOLEAN") & (F.try_variant_get(doc, "$", "double") == 0)))
+    empty = F.when(names.isNotNull(), F.size(names) == 0).otherwise(
+        kind.isNull() | F.coalesce(nothing, F.lit(False)))
+
+    def has(field: str) -> Column:
+        return F.coalesce(F.array_contains(F.array_compact(names), field),
+                          (kind == "STRING") & text.contains(field), F.lit(False))
+
+    summary_msg = F.when(empty | ~has("auth_headers"), F.lit(SUMMARY_MESSAGE))
     details_msg = F.when(empty, F.lit(DETAILS_EMPTY)).otherwise(F.coalesce(*[
-        F.when(~F.array_contains(keys, f), F.lit(f"Missing required field: {f}"))
-        for f in DETAILS_FIELDS]))
+        F.when(~has(f), F.lit(f"Missing required field: {f}")) for f in DETAILS_FIELDS]))
     message = (F.when(F.col("handler") == "summary", summary_msg)
                .when(F.col("handler") == "details", details_msg))
     return requests.select("request_id", "handler", message.isNull().alias("ok"),
@@ -292,13 +298,14 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 SITE_TEXT = r"^-?[0-9]+\z"
 
 
-def request_scope_slices(requests: DataFrame) -> DataFrame:
-    """Valid details requests as (request_id, site_id, day) extraction slices.
+def request_scopes(requests: DataFrame) -> DataFrame:
+    """What each details request asks for: request_id, usable, sites, day_from and day_thru.
 
-    Every distinct listed site meets every day from ``from_date`` through
-    ``thru_date``; a request with a malformed site list or date gives none.
+    ``usable`` is false if a field is missing or null, a listed site isn't an
+    integer or a date isn't ``YYYY-MM-DD``. Sites are distinct.
     """
-    requests = requests.select("request_id", "handler", J.parse(F.col("body")).alias("doc"))
+    requests = requests.where(F.col("handler") == "details")
+    requests = requests.select("request_id", J.parse(F.col("body")).alias("doc"))
     doc = F.col("doc")
 
     def text(key):
@@ -311,20 +318,31 @@ def request_scope_slices(requests: DataFrame) -> DataFrame:
     sites = F.transform(pieces, lambda p: F.when(p.rlike(SITE_TEXT), p.try_cast("bigint")))
     day_from = F.when(from_text.rlike(DATE_TEXT), F.try_to_date(from_text, "yyyy-MM-dd"))
     day_thru = F.when(thru_text.rlike(DATE_TEXT), F.try_to_date(thru_text, "yyyy-MM-dd"))
-    ok = (F.col("handler") == "details") & J.is_object(doc)
-    ok = ok & auth.isNotNull() & (J.json_type(auth) != "VOID")
+    ok = J.is_object(doc) & auth.isNotNull() & (J.json_type(auth) != "VOID")
     ok = ok & sites_text.isNotNull() & day_from.isNotNull() & day_thru.isNotNull()
     ok = ok & F.forall(sites, lambda s: s.isNotNull())
-    valid = requests.select(
-        "request_id", F.array_distinct(sites).alias("sites"),
-        day_from.alias("day_from"), day_thru.alias("day_thru"), ok.alias("ok"))
-    valid = valid.where(F.coalesce("ok", F.lit(False)) & (F.col("day_thru") >= F.col("day_from")))
-    return (valid.select("request_id", F.explode("sites").alias("site_id"),
-                         "day_from", "day_thru")
+    return requests.select(
+        "request_id", F.coalesce(ok, F.lit(False)).alias("usable"), F.array_distinct(sites).alias("sites"),
+        day_from.alias("day_from"), day_thru.alias("day_thru"))
+
+
+def scope_slices(scopes: DataFrame) -> DataFrame:
+    """``request_scopes`` as (request_id, site_id, day): every site meets every day of the range."""
+    return (scopes.where(F.col("usable") & (F.col("day_thru") >= F.col("day_from")))
+            .select("request_id", F.explode("sites").alias("site_id"), "day_from", "day_thru")
             .select("request_id", "site_id",
                     F.explode(F.sequence("day_from", "day_thru")).alias("day")))
 
 
+def request_scope_slices(requests: DataFrame) -> DataFrame:
+    """Valid details requests as (request_id, site_id, day) extraction slices.
+
+    Every distinct listed site meets every day from ``from_date`` through
+    ``thru_date``; a request with a malformed site list or date gives none.
+    """
+    return scope_slices(request_scopes(requests))
+
+
 # SQL restatement (DuckDB dialect) of the request checks, for the tests.
 REQUEST_CHECKS_SQL = """
 WITH r AS (
@@ -336,9 +354,16 @@ k AS (
          CASE WHEN NOT valid THEN TRUE
               WHEN json_type(body) = 'OBJECT' THEN len(json_keys(body)) = 0
               WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) = 0
-              ELSE FALSE END AS empty,
-         CASE WHEN valid AND json_type(body) = 'OBJECT' THEN json_keys(body)
-              ELSE []::VARCHAR[] END AS keys
+              WHEN json_type(body) = 'NULL' THEN TRUE
+              WHEN json_type(body) = 'VARCHAR' THEN (body->>'$') = ''
+              WHEN json_type(body) = 'BOOLEAN' THEN (body->>'$') = 'false'
+              ELSE CAST(body->>'$' AS DOUBLE) = 0 END AS empty,
+         [f FOR f IN ['auth_headers', 'site_ids', 'from_date', 'thru_date'] IF
+          CASE WHEN NOT valid THEN FALSE
+               WHEN json_type(body) = 'OBJECT' THEN list_contains(json_keys(body), f)
+               WHEN json_type(body) = 'ARRAY' THEN list_contains(json_extract_string(body, '$[*]'), f)
+               WHEN json_type(body) = 'VARCHAR' THEN contains(body->>'$', f)
+               ELSE FALSE END] AS keys
   FROM r),
 m AS (
   SELECT request_id, handler,
@@ -467,11 +492,11 @@ def _settings_sql() -> dict:
     VALUES = TYPED + f""",
     r AS (
       SELECT doc_id,
-             coalesce({bd} AND CASE WHEN {td} = 'bool'
+             coalesce({bd} AND nullif(greatest(CASE WHEN {td} = 'bool'
                                       THEN CASE WHEN json_extract_string(body, '$.{dpath}') = 'true' THEN 1.0 ELSE 0.0 END
                                     WHEN {td} IN ('int', 'float')
-                                      THEN try_cast(json_extract_string(body, '$.{dpath}') AS DOUBLE) END
-                               BETWEEN 1 AND 365, FALSE) AS r1,
+                                      THEN try_cast(json_extract_string(body, '$.{dpath}') AS DOUBLE) END, 0), 0)
+                               <= 365, FALSE) AS r1,
              coalesce({bd} AND {te} = 'str'
                       AND json_extract_string(body, '$.{epath}') IN ('production', 'development', 'testing'), FALSE) AS r2,
              coalesce({bd} AND CASE WHEN {tf} = 'list' THEN json_array_length(body, '$.{fpath}')

@@ -39,12 +39,17 @@ STORED_PARTITIONS = {
 EXTRA_COLUMNS = {"observation_day": T.DateType(), LOAD_BATCH: T.LongType()}
 
 INGEST_LOG = "details_ingest_log"
-INGEST_LOG_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()), T.StructField("environment", T.StringType()),
-    T.StructField("received_at", T.TimestampType()), T.StructField("accepted", T.BooleanType()),
-    T.StructField("reason", T.StringType()), T.StructField("headers_loaded", T.LongType()),
-    T.StructField("details_loaded", T.LongType()), T.StructField(LOAD_BATCH, T.LongType())])
 DETAILS_QUARANTINE = "details_quarantine"
+LANDED_REPLIES = "landed_replies"
+REQUEST_LOG = "request_log"
+# Log tables that grow by load batches, with their columns before the batch.
+BATCH_LOGS = {
+    INGEST_LOG: "response_id BIGINT, environment STRING, received_at TIMESTAMP, accepted BOOLEAN, reason STRING, "
+                "headers_loaded BIGINT, details_loaded BIGINT",
+    DETAILS_QUARANTINE: "response_id BIGINT, environment STRING, received_at TIMESTAMP, reason STRING, body STRING",
+    LANDED_REPLIES: "request_id BIGINT, site_id BIGINT, day DATE, reply_id BIGINT, body STRING",
+    REQUEST_LOG: "request_id BIGINT, status INT, failed_at STRING, headers_loaded BIGINT, answers_loaded BIGINT",
+}
 SUMMARY_QUARANTINE = "summary_quarantine"
 SUMMARY_LOAD_LOG = "summary_load_log"
 
@@ -55,7 +60,7 @@ def qualified(database: str, table: str) -> str:
 
 def stored_table(database: str, name: str) -> str:
     """The table that holds a warehouse or log table's files: appended tables keep theirs apart."""
-    appended = name in (INGEST_LOG, DETAILS_QUARANTINE) or LOAD_BATCH in STORED_PARTITIONS.get(name, ())
+    appended = name in BATCH_LOGS or LOAD_BATCH in STORED_PARTITIONS.get(name, ())
     return qualified(database, B.stored_name(name) if appended else name)
 
 
@@ -100,16 +105,9 @@ def provision_logs(spark: SparkSession, database: str, root: str) -> None:
     base = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}/_{database}.db'")
     B.provision_live_batches(spark, database, root)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {stored_table(database, INGEST_LOG)} "
-        f"({_ddl([(f.name, f.dataType) for f in INGEST_LOG_SCHEMA.fields])}) "
-        f"USING parquet PARTITIONED BY ({LOAD_BATCH}) LOCATION '{base}/{INGEST_LOG}'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {stored_table(database, DETAILS_QUARANTINE)} "
-        f"(response_id BIGINT, environment STRING, received_at TIMESTAMP, reason STRING, "
-        f"body STRING, {LOAD_BATCH} BIGINT) USING parquet PARTITIONED BY ({LOAD_BATCH}) "
-        f"LOCATION '{base}/{DETAILS_QUARANTINE}'")
-    for name in (INGEST_LOG, DETAILS_QUARANTINE):
+    for name, columns in BATCH_LOGS.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {stored_table(database, name)} ({columns}, {LOAD_BATCH} BIGINT) "
+                  f"USING parquet PARTITIONED BY ({LOAD_BATCH}) LOCATION '{base}/{name}'")
         B.provision_live_view(spark, database, name, (LOAD_BATCH,))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {qualified(database, SUMMARY_QUARANTINE)} "
@@ -349,5 +347,10 @@ def table_location(spark: SparkSession, database: str, name: str) -> str:
     raise ValueError(f"no location for {name}")
 
 
+def database_root(spark: SparkSession, database: str) -> str:
+    """The folder under which a warehouse database keeps its tables."""
+    return table_location(spark, database, OBSERVATION_HEADERS.name).rsplit("/", 1)[0]
+
+
 def _column_types(spark: SparkSession, database: str, name: str) -> dict:
     return {f.name: f.dataType for f in spark.table(stored_table(database, name)).schema.fields}
