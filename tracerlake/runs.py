@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracerlake.plans import analytics, landing, reports, table_health, validation
+from tracerlake.plans import (analytics, catch_up, landing, reports, table_health,
+                              validation)
 from tracerlake.session import configure
 from tracerlake.sources import warehouse as wh
 
@@ -346,6 +347,15 @@ def request_scope_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.request_scope_slices(_wh(spark, base_dir).function_requests)
 
 
+def catch_up_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests for the observations that the summary counts but no header shows; stores the comparison first."""
+    from tracerlake.plans.loads import stage
+
+    w = _wh(spark, base_dir)
+    return catch_up.catch_up_requests(stage(spark, catch_up.compare_with_summary(
+        w.observation_summary, w.observation_headers, w.tracer_details), "summary-comparison"))
+
+
 # --- layout ------------------------------------------------------------------------
 
 def header_day_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
