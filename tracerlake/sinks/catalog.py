@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from tracerlake.functions.time import utc_day
 from tracerlake.sinks import batches as B
 from tracerlake.sinks.batches import LOAD_BATCH
-from tracerlake.tables import ALL_TABLES, OBSERVATION_HEADERS, TableDef
+from tracerlake.tables import ALL_TABLES, ENV, OBSERVATION_HEADERS, TableDef
 
 # Partition columns per table as stored: appended tables add the load batch.
 STORED_PARTITIONS = {
@@ -38,6 +39,9 @@ STORED_PARTITIONS = {
 }
 EXTRA_COLUMNS = {"observation_day": T.DateType(), LOAD_BATCH: T.LongType()}
 
+# Table properties with the declared constraints.
+REQUIRED, DEFAULT = "declared.required", "declared.default."
+
 INGEST_LOG = "details_ingest_log"
 DETAILS_QUARANTINE = "details_quarantine"
 LANDED_REPLIES = "landed_replies"
@@ -77,11 +81,12 @@ def _ddl(columns) -> str:
 
 
 def provision_tables(spark: SparkSession, database: str, root: str,
-                     tables=tuple(ALL_TABLES)) -> list[str]:
+                     tables=tuple(ALL_TABLES), env: str = "production") -> list[str]:
     """Create the database and each warehouse table unless it exists.
 
-    Existing tables and their rows are left alone, so provisioning twice is
-    harmless. Returns the qualified names.
+    A table keeps its declared required columns and defaults as properties;
+    ``env`` is the default of the tenant column. Existing tables and their rows
+    are left alone, so provisioning twice is harmless. Returns the qualified names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} "
               f"LOCATION '{root.rstrip('/')}/_{database}.db'")
@@ -93,13 +98,44 @@ def provision_tables(spark: SparkSession, database: str, root: str,
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {stored_table(database, name)} "
             f"({_ddl(stored_columns(tdef))}) USING parquet PARTITIONED BY ({parts}) "
-            f"LOCATION '{root.rstrip('/')}/{name}'")
+            f"LOCATION '{root.rstrip('/')}/{name}' TBLPROPERTIES ({_declarations(tdef, env)})")
         if LOAD_BATCH in STORED_PARTITIONS[name]:
             B.provision_live_view(spark, database, name, STORED_PARTITIONS[name])
         names.append(qualified(database, name))
     return names
 
 
+def _declarations(tdef: TableDef, env: str) -> str:
+    values = {REQUIRED: ",".join(tdef.required or ("environment",))}
+    values |= {DEFAULT + c: env if kind == ENV else kind for c, kind in {"environment": ENV, **tdef.defaults}.items()}
+    return ", ".join(f"'{k}' = '{_q(v)}'" for k, v in values.items())
+
+
+def declared_columns(spark: SparkSession, database: str) -> DataFrame:
+    """Every declared column of the warehouse tables, read back from the catalog, with its table's rows.
+
+    Derived partition columns are left out. ``default_value`` is what a load
+    writes where it omits the column.
+    """
+    columns, counts = [], []
+    for name, tdef in ALL_TABLES.items():
+        required, defaults = constraints(spark, database, name)
+        types = _column_types(spark, database, name)
+        columns += [(name, c, i, types[c].simpleString(), c in required, defaults.get(c))
+                    for i, c in enumerate(tdef.names, 1)]
+        counts.append(spark.table(qualified(database, name)).agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("table_name"), "rows"))
+    listed = spark.createDataFrame(columns, "table_name string, column_name string, position int, data_type string, "
+                                            "required boolean, default_value string")
+    return listed.join(F.broadcast(reduce(DataFrame.unionByName, counts)), "table_name")
+
+
+def constraints(spark: SparkSession, database: str, name: str) -> tuple[list[str], dict[str, str]]:
+    """A table's required columns and its defaults, as declared when it was created."""
+    found = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {stored_table(database, name)}").collect()}
+    return found[REQUIRED].split(","), {k.removeprefix(DEFAULT): v for k, v in found.items() if k.startswith(DEFAULT)}
+
+
 def provision_logs(spark: SparkSession, database: str, root: str) -> None:
     """Create the ingest log and quarantine tables unless they exist."""
     base = root.rstrip("/")
