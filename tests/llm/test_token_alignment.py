@@ -70,6 +70,13 @@ def test_groups_and_links(aligned, texts):
         assert {(p >> 32, p & 0xFFFFFFFF): n for p, n in zip(r.pairs, r.links)} == links[r.doc_id]
 
 
+def test_long_groups_give_the_same_links(texts, monkeypatch):
+    usual = list(token_alignment.Aligner(*FILES).align([t or "" for t in texts]))
+    monkeypatch.setattr(token_alignment, "PAIRS_PER_TOKEN", 0)
+    for a, b in zip(usual, token_alignment.Aligner(*FILES).align([t or "" for t in texts])):
+        assert a[:4] == b[:4] and dict(zip(a[4], a[5])) == dict(zip(b[4], b[5]))
+
+
 @pytest.mark.parametrize("common", [1_000_000, 20])
 def test_link_strengths(aligned, common, monkeypatch):
     monkeypatch.setattr(token_alignment, "COMMON_PAIRS", common)

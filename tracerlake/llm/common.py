@@ -42,7 +42,7 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def text_slices(batches: Iterator[pd.DataFrame], characters: int = 2_000_000) -> Iterator[pd.DataFrame]:
+def text_slices(batches: Iterator[pd.DataFrame], characters: int = 500_000) -> Iterator[pd.DataFrame]:
     """Batches cut so that their texts have about so many characters; a longer text comes alone."""
     for batch in batches:
         ends = batch["text"].str.len().cumsum()

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,32 +28,22 @@ from tracerlake.llm.bpe import byte_letters
 from tracerlake.llm.common import documents, stored, text_slices
 
 STRETCH_END = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED_CHARACTERS = 3_000_000
+REMEMBERED_CHARACTERS = 8_000_000
 LEARNED_TOGETHER = 1000
-SLICE_CHARACTERS = 500_000
 COMMON_PAIRS = 500_000
+PAIRS_PER_TOKEN = 32
+ONCE = np.ones(1, np.int64).tobytes()
 
 
-def align_tokens(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[int, str, bytes, bytes]:
-    """Groups of one stretch: their number, their ids as text, codes of linked ids and how often each is linked."""
-    shown: list[str] = []
-    found: dict[int, int] = {}
-    i = j = 0
-    for end in sorted(set(a_ends).intersection(b_ends)):
-        to_i, to_j = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-        left, right = a[i:to_i], b[j:to_j]
-        shown.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-        if len(left) == len(right) == 1:
-            code = (left[0] << 32) + right[0]
-            found[code] = found.get(code, 0) + 1
-        else:
-            others = Counter(right).items()
-            for x, n in Counter(left).items():
-                for y, m in others:
-                    code = (x << 32) + y
-                    found[code] = found.get(code, 0) + n * m
-        i, j = to_i, to_j
-    return len(shown), ";".join(shown), array("q", found.keys()).tobytes(), array("q", found.values()).tobytes()
+def long_groups(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs and their number for groups with very many tokens, counted per distinct id first."""
+    found: Counter[int] = Counter()
+    for group in range(a_group[-1] + 1):
+        right = Counter(b[b_group == group].tolist())
+        for x, n in Counter(a[a_group == group].tolist()).items():
+            for y, m in right.items():
+                found[(x << 32) + y] += n * m
+    return np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
 
 
 class Aligner:
@@ -76,6 +64,7 @@ class Aligner:
                         for name, whole in zip(names, self.whole)]
         self.known: dict[str, tuple | None] = {}
         self.size = 0
+        self.shown: list[str] = []
 
     def _learn(self, stretches: list[str]) -> None:
         """Align new stretches, encoded as one text; None marks one whose tokens don't spell it exactly."""
@@ -92,15 +81,42 @@ class Aligner:
                 self.known[text] = None
             return
         # Offsets count characters and spans count bytes, the added space excepted.
-        a_ends = [end for _, end in a.offsets] if text.isascii() else list(accumulate(map(len, a_bytes)))
-        b_ends = [p.end + 1 for p in pieces] if all(self.whole[i] for i in b_ids) else list(accumulate(map(len, b_bytes)))
-        end = i = j = 0
-        for stretch in stretches:
-            end += 1 + len(stretch.encode())
-            to_i, to_j = bisect_left(a_ends, end, i) + 1, bisect_left(b_ends, end, j) + 1
-            self.known[stretch] = (to_i - i, to_j - j, *align_tokens(
-                a_ids[i:to_i], a_ends[i:to_i], b_ids[j:to_j], b_ends[j:to_j]))
-            i, j = to_i, to_j
+        a_ends = np.array([end for _, end in a.offsets] if text.isascii() else list(accumulate(map(len, a_bytes))))
+        b_ends = np.array([p.end + 1 for p in pieces] if all(map(self.whole.__getitem__, b_ids))
+                          else list(accumulate(map(len, b_bytes))))
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_tokens, b_tokens = np.array(a_ids), np.array(b_ids)
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        # How many tokens of each kind come before each group.
+        a_before, b_before = (np.searchsorted(g, np.arange(len(common) + 1)) for g in (a_group, b_group))
+        partners = np.diff(b_before)[a_group]
+        pairs_before = np.concatenate([[0], np.cumsum(partners)])
+        if pairs_before[-1] <= PAIRS_PER_TOKEN * (len(a_ids) + len(b_ids)):
+            partner = np.arange(pairs_before[-1]) - np.repeat(pairs_before[:-1] - b_before[a_group], partners)
+            pairs = (np.repeat(a_tokens, partners) << 32) + b_tokens[partner]
+            links = np.zeros(0, np.int64)  # each pair once
+        elif len(stretches) > 1:
+            for stretch in stretches:
+                self._learn([stretch])
+            return
+        else:
+            pairs, links = long_groups(a_tokens, a_group, b_tokens, b_group)
+            pairs_before = np.full(len(a_ids) + 1, len(pairs))
+            pairs_before[0] = 0
+        # Each token's text carries what separates it from the next one.
+        shown = np.empty(len(a_ids) + len(b_ids), np.int64)
+        shown[np.arange(len(a_ids)) + b_before[a_group]] = 3 * a_tokens + np.isin(a_ends, common, assume_unique=True)
+        shown[np.arange(len(b_ids)) + a_before[b_group + 1]] = 3 * b_tokens + 2 * np.isin(b_ends, common, assume_unique=True)
+        if not self.shown:
+            self.shown = [f"{i}{separator}" for i in range(max(len(self.a_bytes), len(self.b_bytes)) + 1) for separator in ",|;"]
+        names = list(map(self.shown.__getitem__, shown.tolist()))
+        groups = np.searchsorted(common, np.cumsum([1 + len(s.encode()) for s in stretches])) + 1
+        i, j, g, n = 0, 0, 0, 0
+        for stretch, to_g, to_i, to_j, to_n in zip(stretches, groups.tolist(), a_before[groups].tolist(),
+                                                   b_before[groups].tolist(), pairs_before[a_before[groups]].tolist()):
+            self.known[stretch] = (to_i - i, to_j - j, to_g - g, "".join(names[i + j:to_i + to_j])[:-1],
+                                   pairs[n:to_n].tobytes(), links[n:to_n].tobytes())
+            i, j, g, n = to_i, to_j, to_g, to_n
 
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """Per text: n_a, n_b, n_groups, groups, pairs and links; zeros and no pairs without tokens."""
@@ -123,8 +139,13 @@ class Aligner:
                 yield 0, 0, 0, "", none, none
                 continue
             n_a, n_b, n_groups, groups, pairs, links = zip(*found)
-            codes, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-            counts = np.bincount(place, np.frombuffer(b"".join(links), np.int64), len(codes)).astype(np.int64)
+            codes = np.frombuffer(b"".join(pairs), np.int64)
+            if any(links):
+                often = b"".join([n or ONCE * (len(p) // 8) for n, p in zip(links, pairs)])
+                codes, place = np.unique(codes, return_inverse=True)
+                counts = np.bincount(place, np.frombuffer(often, np.int64), len(codes)).astype(np.int64)
+            else:
+                codes, counts = np.unique(codes, return_counts=True)
             yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), codes, counts
 
 
@@ -151,7 +172,7 @@ def align_documents(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
     left out; every row is aligned on its own.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in text_slices(batches, SLICE_CHARACTERS):
+        for rows in text_slices(batches):
             found = list(aligner(byte_bpe, pieces).align(rows["text"].tolist()))
             columns = {f.name: list(values) for f, values in zip(ALIGNED, zip(*found))}
             yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), **columns})
