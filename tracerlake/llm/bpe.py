@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tracerlake.llm.common import documents
+from tracerlake.llm.common import documents, text_slices
 
 END = "</w>"
 SPACE = r"\t-\r \x85\xa0  -     　"
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 # Python and the tokenizers library fold case alike for these characters.
 UNUSUAL = regex.compile(r"[^\x00-\x1b\x20-ɏ -⁯€、-ヿ一-鿿]")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_CHARACTERS = 8_000_000
 
 
 def default_tokenizer() -> str:
@@ -62,6 +62,7 @@ class WordEncoder:
         self.compatible: dict[int, bool] = {}
         self.known: dict[str, tuple[bytes, str]] = {}
         self.chunks: dict[str, tuple[bytes, str]] = {}
+        self.size = 0
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Exact merging: the lowest-ranked, then leftmost, pair first."""
@@ -136,15 +137,17 @@ class WordEncoder:
         new = [p for p in pieces.union(*cut.values()) if p not in self.known]
         if new:
             self.learn(new)
+        self.size += sum(map(len, new)) + sum(map(len, chunks))
         for chunk, parts in cut.items():
             found = [self.known[p] for p in parts]
             self.chunks[chunk] = (b"".join([f[0] for f in found]), " ".join([f[1] for f in found]))
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
-        """Ids (little-endian, 32 bits each) and decoded text of each text."""
-        if len(self.known) + len(self.chunks) > REMEMBERED_WORDS:
+    def encode(self, texts: list[str], decoded: bool = True) -> Iterator[tuple[bytes, str]]:
+        """Ids (little-endian, 32 bits each) and decoded text of each text; no text unless ``decoded``."""
+        if self.size > REMEMBERED_CHARACTERS:
             self.known.clear()
             self.chunks.clear()
+            self.size = 0
         cut: list[list[tuple[list[str], dict[str, tuple[bytes, str]]]]] = []
         chunks: set[str] = set()
         pieces: set[str] = set()
@@ -162,7 +165,7 @@ class WordEncoder:
         self.remember({c for c in chunks if c not in self.chunks}, pieces)
         for parts in cut:
             found = [known[w] for words, known in parts for w in words]
-            yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found])
+            yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found]) if decoded else ""
 
 
 @lru_cache(maxsize=2)
@@ -178,7 +181,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     encoded on its own; columns other than doc_id and text are left out.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             rows = list(encoder(tokenizer).encode(batch["text"].tolist()))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [r[0] for r in rows],
                                 "decoded": [r[1] for r in rows]})

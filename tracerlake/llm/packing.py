@@ -22,19 +22,17 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from tracerlake.llm.bpe import default_tokenizer, encoder
-from tracerlake.llm.common import documents, numbered, stored
+from tracerlake.llm.common import documents, numbered, stored, text_slices
 
 SEPARATOR = np.array([0], "<u4").tobytes()
-SLICE = 250
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """Token pieces of at most ``capacity``: each document's ids and a separator, cut only if longer."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Slices bound the memory for split texts and ids.
-        for batch in (b[at:at + SLICE] for b in batches for at in range(0, len(b), SLICE)):
+        for batch in text_slices(batches):
             rows = []
-            for doc, (ids, _) in zip(batch["doc_id"], encoder(tokenizer).encode(batch["text"].tolist())):
+            for doc, (ids, _) in zip(batch["doc_id"], encoder(tokenizer).encode(batch["text"].tolist(), decoded=False)):
                 ids += SEPARATOR
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracerlake.llm.common import documents, stored
+from tracerlake.llm.common import documents, stored, text_slices
 from tracerlake.llm.word_runs import FIND_WORDS, run_hashes, sliding, split_words
 
 RUN = 8
@@ -32,7 +32,7 @@ def _windows(texts: list[str], width: int) -> tuple[np.ndarray, ...]:
 def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     """Per ``key`` the first words of its windows that also start elsewhere. ``rows`` has key and text."""
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             _, runs, smallest, inside, ends = _windows(batch["text"].tolist(), width)
             if not inside.any():
                 continue
@@ -44,7 +44,7 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
                                 "key": batch["key"].to_numpy()[np.searchsorted(ends, chosen, side="right")]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words, _, smallest, inside, ends = _windows(batch["text"].tolist(), width)
             whole = run_hashes(words, width).view(np.int64)
             firsts = np.concatenate([[0], ends[:-1]])
@@ -73,7 +73,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
         "key", F.xxhash64("doc_id", "text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             out = []
             for text, starts in zip(batch["text"], batch["starts"]):
                 words = FIND_WORDS.findall(text)

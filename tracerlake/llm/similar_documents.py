@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracerlake.llm.common import ascii_lower, documents, stored
+from tracerlake.llm.common import ascii_lower, documents, stored, text_slices
 from tracerlake.llm.word_runs import run_hashes, split_words
 
 COUNTERS = 1 << 20
@@ -47,7 +47,7 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """About how often each shingle occurs, in a fixed number of hashed counters."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches):
             for found in shingle_sets(batch["text"].tolist(), width):
                 np.add.at(total, (found % np.uint64(COUNTERS)).astype(np.int64), 1)
         yield pd.DataFrame({"block": range(COUNTERS // BLOCK), "counts": [b.tobytes() for b in total.reshape(-1, BLOCK)]})
@@ -85,7 +85,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rows = docs.select(F.col("doc_id").cast("long"), ascii_lower(F.coalesce("text", F.lit(""))).alias("text"))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = list(shingle_sets(batch["text"].tolist(), width))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets],
                                 "copy": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]})
@@ -95,7 +95,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(rows, width))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_slices(batches):
             out = []
             for id_, found in zip(batch["id"], shingle_sets(batch["text"].tolist(), width)):
                 n = len(found)
