@@ -9,13 +9,14 @@ sorted set of their members. Each observation has exactly one signature, so
 per-signature totals can be summed over the signatures that reach a target:
 
 1. signature per observation, a partial aggregation keyed by observation;
-2. additive measures summed per signature (pre-aggregation);
-3. signatures exploded to members and joined to the member-target links,
-   distinct per (signature, target), which is small;
+2. per signature and member: how many observations have it, and totals;
+3. members joined to the member-target links and reduced to one row per
+   (signature, target);
 4. totals per target from the per-signature totals.
 
 Distinct observation counts stay exact because signatures partition the
-observations. Minimum and maximum measures combine the same way.
+observations. Minimum and maximum measures combine the same way. Members and
+measures are each read once.
 """
 
 from __future__ import annotations
@@ -37,38 +38,45 @@ def reach_aggregate(
     targets: Sequence[str],
     measures: DataFrame | None = None,
     sums: Sequence[str] = (),
-    mins: Sequence[str] = (),
-    maxs: Sequence[str] = (),
+    member_sums: Sequence[str] = (),
+    member_mins: Sequence[str] = (),
+    member_maxs: Sequence[str] = (),
     units_name: str = "observations",
 ) -> DataFrame:
     """Totals per (scope, targets) over the units that reach each target.
 
-    members: rows of (scope, unit, member_cols); repeats are harmless.
-    links: rows of (scope, link_on, link targets); link_on is a subset of
-        member_cols; targets may name member or link columns.
-    measures: optional rows of (scope, unit, measures), one per unit; when
-        given, only units present there count.
-    Returns (scope, targets, units_name, sums, mins, maxs).
+    members: rows of (scope, unit, member_cols) and the member measures. Those
+        count at a target only if their own member reaches it; without any,
+        repeated rows are harmless.
+    links: distinct rows of (scope, link_on, link targets); link_on is a subset
+        of member_cols; targets may name member or link columns.
+    measures: optional rows of (scope, unit, sums), one per unit; when given,
+        only units present there count.
+    Returns (scope, targets, units_name, sums, member_sums, member_mins,
+    member_maxs).
     """
-    scope, unit = list(scope), list(unit)
-    keys = scope + unit
-    sig = (members.select(*keys, F.struct(*member_cols).alias("m"))
-           .groupBy(*keys)
-           .agg(F.array_sort(F.collect_set("m")).alias("sig")))
+    scope, unit, member = list(scope), list(unit), list(member_cols)
+
+    def combined() -> list[Column]:
+        return ([F.sum(c).cast("bigint").alias(c) for c in member_sums]
+                + [F.min(c).alias(c) for c in member_mins]
+                + [F.max(c).alias(c) for c in member_maxs])
+
+    own = [*member_sums, *member_mins, *member_maxs]
+    rows = members.select(*scope, *unit, *member, *own)
+    rows = rows.groupBy(*scope, *unit, *member).agg(*combined()) if own else rows
+    units = (rows.groupBy(*scope, *unit)
+             .agg(F.array_sort(F.collect_set(F.struct(*member, *own))).alias("m")))
     if measures is not None:
-        sig = sig.join(measures, keys)
-    aggs: list[Column] = [F.count(F.lit(1)).alias(units_name)]
-    aggs += [F.sum(c).alias(c) for c in sums]
-    aggs += [F.min(c).alias(c) for c in mins]
-    aggs += [F.max(c).alias(c) for c in maxs]
-    per_sig = sig.groupBy(*scope, "sig").agg(*aggs)
-    sig_targets = (per_sig.select(*scope, "sig", F.explode("sig").alias("m"))
-                   .select(*scope, "sig", *[F.col(f"m.{c}").alias(c) for c in member_cols])
-                   .join(links, scope + list(link_on))
-                   .select(*scope, "sig", *targets).distinct())
-    out_aggs: list[Column] = [F.sum(units_name).cast("bigint").alias(units_name)]
-    out_aggs += [F.sum(c).cast("bigint").alias(c) for c in sums]
-    out_aggs += [F.min(c).alias(c) for c in mins]
-    out_aggs += [F.max(c).alias(c) for c in maxs]
-    return (sig_targets.join(per_sig, scope + ["sig"])
-            .groupBy(*scope, *targets).agg(*out_aggs))
+        units = units.join(measures, scope + unit)
+    sig = F.transform("m", lambda m: F.struct(*[m[c].alias(c) for c in member])) if own else F.col("m")
+    per_member = (units.select(*scope, *sums, sig.alias("sig"), F.explode("m").alias("m"))
+                  .select(*scope, *sums, "sig", "m.*")
+                  .groupBy(*scope, "sig", *member)
+                  .agg(F.count(F.lit(1)).alias(units_name), *[F.sum(c).alias(c) for c in sums], *combined()))
+    # Every member of a signature carries the same unit totals, so any of them will do.
+    per_sig = (per_member.join(links, scope + list(link_on))
+               .groupBy(*scope, "sig", *targets)
+               .agg(*[F.max(c).alias(c) for c in (units_name, *sums)], *combined()))
+    return per_sig.groupBy(*scope, *targets).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in (units_name, *sums)], *combined())

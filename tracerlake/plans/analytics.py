@@ -87,22 +87,13 @@ def _header_months(headers: DataFrame) -> DataFrame:
 def program_monthly_observations(headers: DataFrame, tracers: DataFrame) -> DataFrame:
     """Per (environment, program, month): observations and header rows.
 
-    A header reaches the programs its tracer is listed under. Header rows
-    combine per (tracer, month) before the tracer-program join.
+    A header reaches the programs its tracer is listed under.
     """
-    links = tracer_programs(tracers)
-    hm = _header_months(headers)
-    rows = (hm.groupBy("environment", "tracer_id", "month")
-            .agg(F.count(F.lit(1)).alias("header_rows"))
-            .join(links, ["environment", "tracer_id"])
-            .groupBy("environment", "program_id", "month")
-            .agg(F.sum("header_rows").cast("bigint").alias("header_rows")))
-    obs = reach_aggregate(
-        hm, links, scope=["environment"], unit=["observation_id"],
+    return reach_aggregate(
+        _header_months(headers).withColumn("header_rows", F.lit(1)), tracer_programs(tracers),
+        scope=["environment"], unit=["observation_id"],
         member_cols=["tracer_id", "month"], link_on=["tracer_id"],
-        targets=["program_id", "month"])
-    return (obs.join(rows, ["environment", "program_id", "month"])
-            .select("environment", "program_id", "month", "observations", "header_rows"))
+        targets=["program_id", "month"], member_sums=["header_rows"])
 
 
 def program_monthly_compliance(details: DataFrame, headers: DataFrame,
