@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -150,12 +150,13 @@ def learn_formats(found: DataFrame, examples: int = 300) -> dict[str, Automaton]
     return formats
 
 
-def add_learned(found: DataFrame, margin: float = 0.5) -> DataFrame:
-    """Give candidates the kind whose format they fit by ``margin`` better than ordinary strings; drop the rest.
+def span_chooser(found: DataFrame, margin: float = 0.5) -> Callable[[Iterable], list[tuple[str, int, int, bool]]]:
+    """Learn formats and return a function that settles the spans of a text: kind, start, end, learned.
 
-    A learned span needs a digit and, per character, ``margin`` more
-    log-likelihood. It may be as short as the shortest labelled credential.
-    ``found`` is a stored table; its other columns stay.
+    Candidates get the kind whose format they fit by ``margin`` better than
+    ordinary strings; the rest are dropped. A learned span needs a digit and,
+    per character, ``margin`` more log-likelihood. It may be as short as the
+    shortest labelled credential. ``found`` is a stored table.
     """
     labelled = found.select(F.explode("found").alias("s")).where("s.kind != 'other'")
     shortest = min(LONG, labelled.agg(F.min(F.length("s.value"))).first()[0] or LONG)
@@ -169,15 +170,21 @@ def add_learned(found: DataFrame, margin: float = 0.5) -> DataFrame:
         usual = ordinary.likelihood(value) if ordinary else math.log(1 / 6)
         return best if formats[best].likelihood(value) - usual > margin else None
 
+    def choose(row: Iterable) -> list[tuple[str, int, int, bool]]:
+        kept = [(s["kind"] if s["kind"] != "other" else kind_of(s["value"]), s["start"], s["end"],
+                 s["kind"] == "other") for s in row]
+        return sorted((k for k in kept if k[0]), key=lambda k: (k[1], KINDS.index(k[0])))
+
+    return choose
+
+
+def add_learned(found: DataFrame, margin: float = 0.5) -> DataFrame:
+    """Settle the spans of every row by ``span_chooser``; other columns stay."""
+    choose = span_chooser(found, margin)
+
     @pandas_udf("array<struct<kind:string,start:int,end:int,learned:boolean>>")
     def settle(spans: pd.Series) -> pd.Series:
-        out = []
-        for row in spans:
-            kept = [(s["kind"] if s["kind"] != "other" else kind_of(s["value"]), s["start"], s["end"],
-                     s["kind"] == "other") for s in row]
-            kept = sorted((k for k in kept if k[0]), key=lambda k: (k[1], KINDS.index(k[0])))
-            out.append([dict(zip(("kind", "start", "end", "learned"), k)) for k in kept])
-        return pd.Series(out)
+        return pd.Series([[dict(zip(("kind", "start", "end", "learned"), k)) for k in choose(row)] for row in spans])
 
     return found.withColumn("spans", settle("found")).drop("found")
 
@@ -204,19 +211,21 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """
     found = stored(docs.select(F.struct(*docs.columns).alias("_doc"), find_spans("text").alias("found")), "secrets")
 
+    choose = span_chooser(found)
+
     @pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
         out = []
         for text, row in zip(texts, spans):
             parts, at = [], 0
-            for s in row:
-                if s["start"] >= at:
-                    parts += [text[at:s["start"]], mask]
-                at = max(at, s["end"])
+            for _, start, end, _ in choose(row):
+                if start >= at:
+                    parts += [text[at:start], mask]
+                at = max(at, end)
             out.append(text if text is None else "".join(parts) + text[at:])
         return pd.Series(out, dtype=object)
 
-    rows = add_learned(found).select("_doc.*", masked("_doc.text", "spans").alias("_masked"))
+    rows = found.select("_doc.*", masked("_doc.text", "found").alias("_masked"))
     rows = rows.withColumn("text", F.col("_masked")).drop("_masked")
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

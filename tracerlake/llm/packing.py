@@ -32,7 +32,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in text_slices(batches):
             rows = []
-            for doc, (ids, _) in zip(batch["doc_id"], encoder(tokenizer).encode(batch["text"].tolist(), decoded=False)):
+            for doc, (ids, _) in zip(batch["doc_id"], encoder(tokenizer, False).encode(batch["text"].tolist())):
                 ids += SEPARATOR
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
