@@ -38,6 +38,7 @@ def reach_aggregate(
     targets: Sequence[str],
     measures: DataFrame | None = None,
     sums: Sequence[str] = (),
+    split_by: Sequence[str] = (),
     member_sums: Sequence[str] = (),
     member_mins: Sequence[str] = (),
     member_maxs: Sequence[str] = (),
@@ -50,10 +51,10 @@ def reach_aggregate(
         repeated rows are harmless.
     links: distinct rows of (scope, link_on, link targets); link_on is a subset
         of member_cols; targets may name member or link columns.
-    measures: optional rows of (scope, unit, sums), one per unit; when given,
-        only units present there count.
-    Returns (scope, targets, units_name, sums, member_sums, member_mins,
-    member_maxs).
+    measures: optional rows of (scope, unit, split_by, sums), one per unit and
+        value of split_by; when given, only units present there count.
+    Returns (scope, targets, split_by, units_name, sums, member_sums,
+    member_mins, member_maxs).
     """
     scope, unit, member = list(scope), list(unit), list(member_cols)
 
@@ -70,13 +71,13 @@ def reach_aggregate(
     if measures is not None:
         units = units.join(measures, scope + unit)
     sig = F.transform("m", lambda m: F.struct(*[m[c].alias(c) for c in member])) if own else F.col("m")
-    per_member = (units.select(*scope, *sums, sig.alias("sig"), F.explode("m").alias("m"))
-                  .select(*scope, *sums, "sig", "m.*")
-                  .groupBy(*scope, "sig", *member)
+    per_member = (units.select(*scope, *split_by, *sums, sig.alias("sig"), F.explode("m").alias("m"))
+                  .select(*scope, *split_by, *sums, "sig", "m.*")
+                  .groupBy(*scope, "sig", *split_by, *member)
                   .agg(F.count(F.lit(1)).alias(units_name), *[F.sum(c).alias(c) for c in sums], *combined()))
     # Every member of a signature carries the same unit totals, so any of them will do.
     per_sig = (per_member.join(links, scope + list(link_on))
-               .groupBy(*scope, "sig", *targets)
+               .groupBy(*scope, "sig", *targets, *split_by)
                .agg(*[F.max(c).alias(c) for c in (units_name, *sums)], *combined()))
-    return per_sig.groupBy(*scope, *targets).agg(
+    return per_sig.groupBy(*scope, *targets, *split_by).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in (units_name, *sums)], *combined())

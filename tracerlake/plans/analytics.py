@@ -79,6 +79,31 @@ def site_compliance(details: DataFrame, headers: DataFrame, tracers: DataFrame)
                                   "numerator_sum", "denominator_sum", "compliance_rate")
 
 
+def site_weakest_questions(details: DataFrame, headers: DataFrame, tracers: DataFrame, top: int = 5) -> DataFrame:
+    """Per (environment, site): the ``top`` questions that lose it the most points.
+
+    Answers reach sites as in ``site_compliance``. Points lost are what the
+    numerators lack to the denominators; ties go to the smaller question_id,
+    and questions that lose nothing are left out.
+    """
+    answers = (details.select("environment", "observation_id", "question_id", *applicable_parts())
+               .where((F.col("app_row") == 1) & F.col("question_id").isNotNull())
+               .groupBy("environment", "observation_id", "question_id")
+               .agg(F.sum("app_num").cast("bigint").alias("numerator_sum"),
+                    F.sum("app_den").cast("bigint").alias("denominator_sum")))
+    totals = reach_aggregate(
+        headers.select("environment", "observation_id", "tracer_id"), tracer_sites(tracers),
+        scope=["environment"], unit=["observation_id"], member_cols=["tracer_id"],
+        link_on=["tracer_id"], targets=["site_id"], measures=answers,
+        sums=["numerator_sum", "denominator_sum"], split_by=["question_id"])
+    most = Window.partitionBy("environment", "site_id").orderBy(F.desc("points_lost"), "question_id")
+    ranked = (_with_rate(totals).withColumn("points_lost", F.col("denominator_sum") - F.col("numerator_sum"))
+              .where("points_lost > 0").withColumn("question_rank", F.row_number().over(most))
+              .where(F.col("question_rank") <= top))
+    return ranked.select("environment", "site_id", "question_rank", "question_id", "numerator_sum",
+                         "denominator_sum", "points_lost", "compliance_rate")
+
+
 def _header_months(headers: DataFrame) -> DataFrame:
     return headers.select("environment", "observation_id", "tracer_id",
                           utc_month(F.col("observation_date")).alias("month"))
@@ -339,6 +364,27 @@ WHERE d.is_not_applicable = FALSE AND d.numerator IS NOT NULL
 GROUP BY d.environment, os.site_id
 """
 
+SITE_WEAKEST_QUESTIONS_SQL = f"""
+WITH obs_sites AS (
+  SELECT DISTINCT h.environment, h.observation_id, ts.site_id
+  FROM observation_headers h
+  JOIN {_TRACER_SITES} ts ON ts.environment = h.environment AND ts.tracer_id = h.tracer_id),
+totals AS (
+  SELECT d.environment, os.site_id, d.question_id, CAST(sum(d.numerator) AS BIGINT) AS numerator_sum,
+         CAST(sum(d.denominator) AS BIGINT) AS denominator_sum
+  FROM observation_details d
+  JOIN obs_sites os ON os.environment = d.environment AND os.observation_id = d.observation_id
+  WHERE d.is_not_applicable = FALSE AND d.numerator IS NOT NULL AND d.denominator > 0
+    AND d.question_id IS NOT NULL
+  GROUP BY ALL)
+SELECT environment, site_id,
+       row_number() OVER (PARTITION BY environment, site_id
+                          ORDER BY denominator_sum - numerator_sum DESC, question_id) AS question_rank,
+       question_id, numerator_sum, denominator_sum, denominator_sum - numerator_sum AS points_lost,
+       CAST(numerator_sum AS DOUBLE) / denominator_sum AS compliance_rate
+FROM totals WHERE denominator_sum > numerator_sum QUALIFY question_rank <= 5
+"""
+
 PROGRAM_MONTHLY_OBSERVATIONS_SQL = f"""
 SELECT h.environment, tp.program_id, {_UTC_MONTH.format(c='h.observation_date')} AS month,
        count(DISTINCT h.observation_id) AS observations, count(*) AS header_rows

@@ -129,6 +129,12 @@ def observation_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.observation_compliance(_wh(spark, base_dir).observation_details)
 
 
+def site_weakest_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five questions on which each site loses the most points."""
+    w = _wh(spark, base_dir)
+    return analytics.site_weakest_questions(w.observation_details, w.observation_headers, w.tracer_details)
+
+
 def site_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site and tenant: pooled compliance of answers to observations reaching the site."""
     w = _wh(spark, base_dir)
