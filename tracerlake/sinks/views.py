@@ -3,7 +3,8 @@
 Views are SQL over the catalog tables (never session data), so any client of
 the catalog can query them. ``vw_recent_observations_<env>`` reads the clock
 when queried. The SQL mirrors ``plans.reports``; tests check that both give
-the same rows.
+the same rows. The program summary counts observations by the set of their
+tracers (see ``operators.reach``), so headers are never copied per program.
 """
 
 from __future__ import annotations
@@ -54,11 +55,21 @@ WITH p AS (SELECT DISTINCT program_id, program_name FROM {db}.programs
             JOIN (SELECT DISTINCT site_id, program_id FROM {db}.observation_summary
                   WHERE environment = '{e}' AND site_id IS NOT NULL) sp
               ON t.site_id = sp.site_id),
-     o AS (SELECT tp.program_id, count(DISTINCT h.observation_id) AS total_observations,
-                  min(h.observation_date) AS earliest_observation,
-                  max(h.observation_date) AS latest_observation
-           FROM {db}.observation_headers h JOIN tp ON h.tracer_id = tp.tracer_id
-           WHERE h.environment = '{e}' GROUP BY tp.program_id)
+     seen AS (SELECT observation_id, tracer_id, min(observation_date) AS first_date,
+                     max(observation_date) AS last_date
+              FROM {db}.observation_headers WHERE environment = '{e}' GROUP BY observation_id, tracer_id),
+     grouped AS (SELECT array_sort(collect_list(struct(tracer_id, first_date, last_date))) AS tracers
+                 FROM seen GROUP BY observation_id),
+     sets AS (SELECT tracer_set, t.tracer_id, count(*) AS observations, min(t.first_date) AS first_date,
+                     max(t.last_date) AS last_date
+              FROM (SELECT tracers.tracer_id AS tracer_set, explode(tracers) AS t FROM grouped)
+              GROUP BY tracer_set, t.tracer_id),
+     reached AS (SELECT tracer_set, program_id, max(observations) AS observations,
+                        min(first_date) AS first_date, max(last_date) AS last_date
+                 FROM sets JOIN tp USING (tracer_id) GROUP BY tracer_set, program_id),
+     o AS (SELECT program_id, sum(observations) AS total_observations,
+                  min(first_date) AS earliest_observation, max(last_date) AS latest_observation
+           FROM reached GROUP BY program_id)
 SELECT p.program_id, p.program_name,
        coalesce(s.total_sites, 0) AS total_sites,
        coalesce(o.total_observations, 0) AS total_observations,
