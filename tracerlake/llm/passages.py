@@ -59,7 +59,7 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     windows = stored(rows.join(wanted, "key").select("key", "text", "anchors")
                      .mapInPandas(compare, "window long, key long, at int"), "windows")
     again = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
-    return windows.join(again, "window").groupBy("key").agg(F.collect_set("at").alias("starts"))
+    return stored(windows.join(again, "window").groupBy("key").agg(F.collect_set("at").alias("starts")), "starts")
 
 
 def drop_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
