@@ -43,22 +43,48 @@ def shingle_sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
         first = end
 
 
-def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """About how often each shingle occurs, in a fixed number of hashed counters."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def packed(found: np.ndarray) -> bytes:
+    """The upper 40 bits of sorted shingle hashes, five bytes each.
+
+    Two sets of a thousand shingles seem to share one more than they do once in a million times.
+    """
+    upper = np.unique(found >> np.uint64(24)).astype("<u8")
+    return upper.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def shared_shingles(left: bytes, right: bytes) -> int:
+    """How many shingles two packed sets have in common."""
+    both = np.zeros(((len(left) + len(right)) // 5, 8), np.uint8)
+    both[:, :5] = np.frombuffer(left + right, np.uint8).reshape(-1, 5)
+    hashes = np.sort(both.view("<u8").ravel(), kind="stable")
+    return int(np.count_nonzero(hashes[1:] == hashes[:-1]))
+
+
+def summarised(rows: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+    """Each document's set size and a hash of its set, and about how often each shingle occurs.
+
+    Shingles are counted in a fixed number of hashed counters.
+    """
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in text_slices(batches):
-            for found in shingle_sets(batch["text"].tolist(), width):
+            sets = list(shingle_sets(batch["text"].tolist(), width))
+            for found in sets:
                 np.add.at(total, (found % np.uint64(COUNTERS)).astype(np.int64), 1)
-        yield pd.DataFrame({"block": range(COUNTERS // BLOCK), "counts": [b.tobytes() for b in total.reshape(-1, BLOCK)]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets],
+                                "copy": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "block": None, "counts": None})
+        blocks = [b.tobytes() for b in total.reshape(-1, BLOCK)]
+        yield pd.DataFrame({"doc_id": None, "n": None, "copy": None, "block": range(len(blocks)), "counts": blocks})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
         return pd.DataFrame({"block": rows["block"][:1], "counts": [total.tobytes()]})
 
-    shape = "block int, counts binary"
-    blocks = docs.select("text").mapInPandas(count, shape).groupBy("block").applyInPandas(add, shape).collect()
-    return np.concatenate([np.frombuffer(b["counts"], np.int64) for b in sorted(blocks)] or [np.zeros(COUNTERS, np.int64)])
+    both = stored(rows.mapInPandas(summarise, "doc_id long, n long, copy binary, block int, counts binary"), "members")
+    blocks = (both.where("block IS NOT NULL").select("block", "counts").groupBy("block")
+              .applyInPandas(add, "block int, counts binary").collect())
+    counts = np.concatenate([np.frombuffer(b["counts"], np.int64) for b in sorted(blocks)] or [np.zeros(COUNTERS, np.int64)])
+    return both.where("block IS NULL").select("doc_id", "n", "copy"), counts
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -84,15 +110,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     rows = docs.select(F.col("doc_id").cast("long"), ascii_lower(F.coalesce("text", F.lit(""))).alias("text"))
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in text_slices(batches):
-            sets = list(shingle_sets(batch["text"].tolist(), width))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets],
-                                "copy": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]})
-
-    members = stored(rows.mapInPandas(summarise, "doc_id long, n long, copy binary"), "members")
+    members, often_counted = summarised(rows, width)
     firsts = stored(members.where("n > 0").groupBy("copy").agg(F.min("doc_id").alias("id")), "firsts")
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(rows, width))
+    counts = docs.sparkSession.sparkContext.broadcast(often_counted)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in text_slices(batches):
@@ -104,14 +124,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_LONGS),
                                   minlength=64 * BITMAP_LONGS) % 2
                 bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                out.append((id_, n, keys.view(np.int64), bits, found.view(np.int64)))
+                out.append((id_, n, keys.view(np.int64), bits, packed(found)))
             yield pd.DataFrame(out, columns=["id", "n", "keys", "bits", "shingles"])
 
     sets = stored(rows.join(firsts.select("id"), F.col("doc_id") == F.col("id")).select("id", "text").mapInPandas(
-        describe, "id long, n long, keys array<long>, bits array<long>, shingles array<long>"), "sets")
+        describe, "id long, n long, keys array<long>, bits array<long>, shingles binary"), "sets")
     keys = sets.select("id", "n", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("_n"), F.min(F.struct("id", "n")).alias("first")).where("_n > 1")
-    keys = stored(keys.join(stored(shared, "shared-keys"), "key").select("key", "id", "n", "first"), "keys")
+    keys = stored(keys.join(stored(shared, "shared-keys").hint("merge"), "key").select("key", "id", "n", "first"), "keys")
 
     def fits(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
@@ -128,12 +148,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         wanted = sets.join(named, "id", "left_semi")
 
         def side(name: str) -> DataFrame:
-            return wanted.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"x_{name}"))
-        overlap = F.size(F.array_intersect("x_a", "x_b"))
-        return near.join(side("a"), "a").join(side("b"), "b").where(
-            (100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+            return wanted.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"x_{name}")).hint("merge")
+
+        def overlapping(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                shared = np.array([shared_shingles(x, y) for x, y in zip(batch["x_a"], batch["x_b"])], np.int64)
+                yield batch.loc[(100 + percent) * shared >= percent * (batch["n_a"] + batch["n_b"]), ["a", "b"]]
+        return near.join(side("a"), "a").join(side("b"), "b").mapInPandas(overlapping, "a long, b long")
 
-    bits = sets.select("id", "n", "bits")
+    # One row per set, too many for the driver to broadcast.
+    bits = sets.select("id", "n", "bits").hint("merge")
     stars = (keys.where((F.col("id") != F.col("first.id")) & fits(F.col("n"), F.col("first.n")))
              .select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
              .join(bits.toDF("a", "n", "x"), "a").join(bits.toDF("b", "m", "y"), "b")
