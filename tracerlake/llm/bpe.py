@@ -47,8 +47,7 @@ def byte_letters() -> dict[int, str]:
 class WordEncoder:
     """Encodes texts with a vocabulary whose words end in ``</w>``."""
 
-    def __init__(self, path: str, decoded: bool = True):
-        self.decoded = decoded
+    def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
         self.library = Tokenizer.from_file(path)
@@ -125,7 +124,7 @@ class WordEncoder:
         for word, letters, ids, right in zip(words, spelled, proposals, np.logical_and.reduceat(good, firsts)):
             if not right:
                 ids = [self.vocab[t] for t in self.merge(self.symbols([letters + END]))]
-            self.known[word] = (np.array(ids, "<u4").tobytes(), " ".join(map(self.token.__getitem__, ids)) if self.decoded else "")
+            self.known[word] = (np.array(ids, "<u4").tobytes(), " ".join(map(self.token.__getitem__, ids)))
 
     def pieces(self, text: str) -> list[str]:
         """The library's own split of a text, for characters that need it."""
@@ -142,10 +141,10 @@ class WordEncoder:
         for chunk, parts in cut.items():
             found = [self.known[p] for p in parts]
             self.chunks[chunk] = found[0] if len(found) == 1 else (
-                b"".join([f[0] for f in found]), " ".join([f[1] for f in found]) if self.decoded else "")
+                b"".join([f[0] for f in found]), " ".join([f[1] for f in found]))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
-        """Ids (little-endian, 32 bits each) and decoded text of each text; no text unless made for it."""
+        """Ids (little-endian, 32 bits each) and decoded text of each text."""
         if self.size > REMEMBERED_CHARACTERS:
             self.known.clear()
             self.chunks.clear()
@@ -167,13 +166,13 @@ class WordEncoder:
         self.remember({c for c in chunks if c not in self.chunks}, pieces)
         for parts in cut:
             found = [known[w] for words, known in parts for w in words]
-            yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found]) if self.decoded else ""
+            yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found])
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str, decoded: bool = True) -> WordEncoder:
+def encoder(path: str) -> WordEncoder:
     """One encoder per Python worker and file."""
-    return WordEncoder(path, decoded)
+    return WordEncoder(path)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:

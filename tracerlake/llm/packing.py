@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tracerlake.llm.bpe import default_tokenizer, encoder
+from tracerlake.llm.bpe import default_tokenizer
 from tracerlake.llm.common import documents, numbered, stored, text_slices
+from tracerlake.llm.token_ids import id_encoder
 
 SEPARATOR = np.array([0], "<u4").tobytes()
 
@@ -32,7 +33,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in text_slices(batches):
             rows = []
-            for doc, (ids, _) in zip(batch["doc_id"], encoder(tokenizer, False).encode(batch["text"].tolist())):
+            for doc, ids in zip(batch["doc_id"], id_encoder(tokenizer).encode(batch["text"].tolist())):
                 ids += SEPARATOR
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
