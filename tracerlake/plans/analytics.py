@@ -21,6 +21,8 @@ from tracerlake.plans.reports import HLL_LG_K
 TOP_TRACERS = 20
 # Hash buckets for the first stage of per-environment top-k ranking.
 TOP_K_BUCKETS = 64
+#: Answers under tracers listed at more sites than this are summed for many sites at once.
+WIDE_SITES = 100
 # percentile_approx accuracy: rank error at most 1/accuracy of the count.
 PERCENTILE_ACCURACY = 10_000
 
@@ -79,25 +81,72 @@ def site_compliance(details: DataFrame, headers: DataFrame, tracers: DataFrame)
                                   "numerator_sum", "denominator_sum", "compliance_rate")
 
 
-def site_weakest_questions(details: DataFrame, headers: DataFrame, tracers: DataFrame, top: int = 5) -> DataFrame:
+def shared_totals(wide: DataFrame, sums: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Totals per question that sites have in common, and which site has which.
+
+    wide: distinct (environment, tracers, site_id). Sites with equal tracer sets
+    share their totals under the smallest of their ids, ``base``. Returns
+    (environment, site_id, base) and (environment, base, question_id, base_num,
+    base_den, place), where place counts questions from the most points lost.
+    """
+    sets = wide.groupBy("environment", "site_id").agg(F.array_sort(F.collect_set("tracers")).alias("wide"))
+    bases = sets.groupBy("environment", "wide").agg(F.min("site_id").alias("base"))
+    most = Window.partitionBy("environment", "base").orderBy(F.col("base_num") - F.col("base_den"), "question_id")
+    totals = (bases.select("environment", "base", F.explode("wide").alias("tracers"))
+              .join(sums, ["environment", "tracers"])
+              .groupBy("environment", "base", "question_id")
+              .agg(F.sum("num").alias("base_num"), F.sum("den").alias("base_den"))
+              .withColumn("place", F.row_number().over(most)))
+    return sets.join(bases, ["environment", "wide"]).select("environment", "site_id", "base"), totals
+
+
+def site_weakest_questions(details: DataFrame, headers: DataFrame, tracers: DataFrame, top: int = 5,
+                           wide_sites: int = WIDE_SITES) -> DataFrame:
     """Per (environment, site): the ``top`` questions that lose it the most points.
 
     Answers reach sites as in ``site_compliance``. Points lost are what the
     numerators lack to the denominators; ties go to the smaller question_id,
     and questions that lose nothing are left out.
+
+    Answers are summed per question and tracer set of their observation. Sets
+    that reach more than ``wide_sites`` sites are summed once for all sites
+    that have the same ones. Only questions with other answers at a site are
+    added up there; of the rest, its best are the first of the shared totals.
     """
     answers = (details.select("environment", "observation_id", "question_id", *applicable_parts())
-               .where((F.col("app_row") == 1) & F.col("question_id").isNotNull())
-               .groupBy("environment", "observation_id", "question_id")
-               .agg(F.sum("app_num").cast("bigint").alias("numerator_sum"),
-                    F.sum("app_den").cast("bigint").alias("denominator_sum")))
-    totals = reach_aggregate(
-        headers.select("environment", "observation_id", "tracer_id"), tracer_sites(tracers),
-        scope=["environment"], unit=["observation_id"], member_cols=["tracer_id"],
-        link_on=["tracer_id"], targets=["site_id"], measures=answers,
-        sums=["numerator_sum", "denominator_sum"], split_by=["question_id"])
-    most = Window.partitionBy("environment", "site_id").orderBy(F.desc("points_lost"), "question_id")
-    ranked = (_with_rate(totals).withColumn("points_lost", F.col("denominator_sum") - F.col("numerator_sum"))
+               .where((F.col("app_row") == 1) & F.col("question_id").isNotNull()))
+    observed = (headers.where(F.col("tracer_id").isNotNull()).groupBy("environment", "observation_id")
+                .agg(F.array_sort(F.collect_set("tracer_id")).alias("tracers")))
+    sums = (answers.join(observed, ["environment", "observation_id"])
+            .groupBy("environment", "tracers", "question_id")
+            .agg(F.sum("app_num").alias("num"), F.sum("app_den").alias("den")))
+    by_set, by_site = ["environment", "tracers"], ["environment", "site_id"]
+    reached = (observed.select(*by_set).distinct().withColumn("tracer_id", F.explode("tracers"))
+               .join(tracer_sites(tracers), ["environment", "tracer_id"])
+               .select(*by_set, "site_id").distinct())
+    wide = reached.groupBy(*by_set).agg(F.count("*").alias("_n")).where(F.col("_n") > wide_sites).drop("_n")
+    placed, shared = shared_totals(reached.join(wide, by_set, "left_semi"), sums)
+
+    own = (reached.join(wide, by_set, "left_anti").join(sums, by_set)
+           .repartition(*by_site).groupBy(*by_site, "question_id")
+           .agg(F.sum("num").alias("num"), F.sum("den").alias("den")))
+    num, den = (F.col(c) + F.coalesce(f"base_{c}", F.lit(0)) for c in ("num", "den"))
+    added = (own.join(placed, by_site, "full").join(shared, ["environment", "base", "question_id"], "left")
+             .withColumns({"num": num, "den": den}))
+    sites = added.groupBy(*by_site, "base").agg(
+        F.collect_list(F.when(F.col("den") > F.col("num"), F.struct(
+            (F.col("num") - F.col("den")).alias("order"), "question_id", "num", "den"))).alias("own"),
+        F.collect_list("place").alias("taken"))
+    # The first places of the shared totals that none of the site's own questions takes.
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.size("taken") + top), "taken"), 1, top)
+    first = F.slice(F.array_sort("own"), 1, top)
+    rest = (sites.where("base IS NOT NULL").select(*by_site, "base", F.explode(free).alias("place"))
+            .join(shared, ["environment", "base", "place"])
+            .select(*by_site, "question_id", F.col("base_num").alias("num"), F.col("base_den").alias("den")))
+    best = (sites.select(*by_site, F.explode(first).alias("q")).select(*by_site, "q.question_id", "q.num", "q.den")
+            .union(rest).withColumnsRenamed({"num": "numerator_sum", "den": "denominator_sum"}))
+    most = Window.partitionBy(*by_site).orderBy(F.desc("points_lost"), "question_id")
+    ranked = (_with_rate(best).withColumn("points_lost", F.col("denominator_sum") - F.col("numerator_sum"))
               .where("points_lost > 0").withColumn("question_rank", F.row_number().over(most))
               .where(F.col("question_rank") <= top))
     return ranked.select("environment", "site_id", "question_rank", "question_id", "numerator_sum",
