@@ -2,8 +2,8 @@
 
 Equal sets are joined first. Of every other set the rarest shingles are its
 keys: two similar sets always share one. Sets with a common key and fitting
-sizes are compared by bitmap, whose differing bits bound the overlap from above,
-and then exactly. Each key first compares its sets with one of them only. Sets of
+sizes are compared by bitmap, whose differing bits bound the overlap from above
+(large sets also by a longer one), and then exactly, from their texts. Each key first compares its sets with one of them only. Sets of
 a key that are still in different groups are dealt into tiles of a bounded number
 of sets of about one size, and only tiles of neighbouring sizes are compared, so
 pairs appear as rows only once their bitmaps allow a link.
@@ -19,7 +19,7 @@ from operator import add
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracerlake.llm.common import ascii_lower, documents, stored, text_slices
@@ -60,6 +60,17 @@ def shared_shingles(left: bytes, right: bytes) -> int:
     return int(np.count_nonzero(hashes[1:] == hashes[:-1]))
 
 
+def parities(found: np.ndarray, size: int) -> bytes:
+    """A bitmap of ``size`` bits, a power of two: whether an odd number of shingles falls on each."""
+    return np.packbits((np.bincount((found >> np.uint64(40)).astype(np.int64) % size, minlength=size) % 2).astype(np.uint8)).tobytes()
+
+
+def differing(left: bytes, right: bytes) -> int:
+    """At least so many shingles are in one of two sets only. The longer bitmap is folded to the shorter one's size."""
+    x, y = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum(dtype=np.int64))
+
+
 def summarised(rows: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     """Each document's set size and a hash of its set, and about how often each shingle occurs.
 
@@ -121,17 +132,24 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 n = len(found)
                 often = counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)]
                 keys = found[np.lexsort((found, often))][:n - -(-percent * n // 100) + 1]
-                odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_LONGS),
-                                  minlength=64 * BITMAP_LONGS) % 2
-                bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                out.append((id_, n, keys.view(np.int64), bits, packed(found)))
-            yield pd.DataFrame(out, columns=["id", "n", "keys", "bits", "shingles"])
-
-    sets = stored(rows.join(firsts.select("id"), F.col("doc_id") == F.col("id")).select("id", "text").mapInPandas(
-        describe, "id long, n long, keys array<long>, bits array<long>, shingles binary"), "sets")
-    keys = sets.select("id", "n", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("_n"), F.min(F.struct("id", "n")).alias("first")).where("_n > 1")
-    keys = stored(keys.join(stored(shared, "shared-keys").hint("merge"), "key").select("key", "id", "n", "first"), "keys")
+                bits = np.frombuffer(parities(found, 64 * BITMAP_LONGS), np.int64)
+                wide = parities(found, 2 << n.bit_length()) if n > 64 * BITMAP_LONGS else None
+                out.append((id_, n, keys.view(np.int64), bits, wide))
+            yield pd.DataFrame(out, columns=["id", "n", "keys", "bits", "wide"])
+
+    # Copies are left out after the description, which is much smaller to move than their texts.
+    sets = stored(rows.select(F.col("doc_id").alias("id"), "text").mapInPandas(
+        describe, "id long, n long, keys array<long>, bits array<long>, wide binary").join(
+        firsts.select("id").hint("merge"), "id", "left_semi"), "sets")
+    same_key = Window.partitionBy("key")
+    keys = stored(sets.select("id", "n", F.explode("keys").alias("key")).select(
+        "key", "id", "n", F.count("*").over(same_key).alias("_n"),
+        F.min(F.struct("id", "n")).over(same_key).alias("first")).where("_n > 1"), "keys")
+
+    def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in text_slices(batches):
+            sets = list(shingle_sets(batch["text"].tolist(), width))
+            yield pd.DataFrame({"id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": [packed(s) for s in sets]})
 
     def fits(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
@@ -143,9 +161,20 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose shingles really overlap enough."""
-        near = stored(pairs.distinct(), "near-pairs")
-        named = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        wanted = sets.join(named, "id", "left_semi")
+        def wide_side(name: str) -> DataFrame:
+            return sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("wide").alias(f"x_{name}")).hint("merge")
+
+        def not_far(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                differ = np.array([differing(x, y) if x and y else 0 for x, y in zip(batch["x_a"], batch["x_b"])], np.int64)
+                total = batch["n_a"] + batch["n_b"]
+                yield batch.loc[(100 + percent) * (total - differ) >= 2 * percent * total, ["a", "b"]]
+
+        near = stored(pairs.distinct().join(wide_side("a"), "a").join(wide_side("b"), "b").mapInPandas(
+            not_far, "a long, b long").distinct(), "near-pairs")
+        named = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "named")
+        wanted = stored(rows.join(named, "doc_id", "left_semi").mapInPandas(
+            whole_sets, "id long, n long, shingles binary"), "shingles")
 
         def side(name: str) -> DataFrame:
             return wanted.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("shingles").alias(f"x_{name}")).hint("merge")
@@ -164,7 +193,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
              .where(may_link(F.col("n"), F.col("x"), F.col("m"), F.col("y"))).select("a", "b"))
     stars = stored(linked(stars), "links")
     groups = components(stars)
-    placed = keys.select("key", "id").join(groups.withColumnRenamed("a", "id"), "id", "left").withColumn(
+    # The first set of a key is compared with all its others already.
+    placed = keys.where((F.col("_n") > 2) & (F.struct("id", "n") != F.col("first"))).select("key", "id").join(groups.withColumnRenamed("a", "id"), "id", "left").withColumn(
         "group", F.coalesce("group", "id"))
     open_keys = placed.groupBy("key").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("_n")).where("low < high")
