@@ -21,3 +21,19 @@ def test_words_are_encoded_once(monkeypatch):
         for text, ids in zip(texts, encoder.encode(texts)):
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     assert sorted(learned) == ["a", "it's", "word", "word,"]
+
+
+def test_marks_after_a_word_do_not_encode_it_again(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder, seen = Tokenizer.from_file(path), IdEncoder(path), []
+
+    class Recorded:
+        def encode(self, text, **options):
+            seen.extend(text.split())
+            return library.encode(text, **options)
+
+    monkeypatch.setattr(encoder, "library", Recorded())
+    text = "harbour harbour, Élan?! harbour... it's, 12. ,"
+    [ids] = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sorted(seen) == sorted(["harbour", "Élan", ",", "?!", "...", "it's,", "12."])

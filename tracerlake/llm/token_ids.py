@@ -13,6 +13,7 @@ from tracerlake.llm.bpe import UNUSUAL
 
 REMEMBERED_CHARACTERS = 6_000_000
 JOINED = 1000
+MARKS = ".,;:!?"
 
 
 class IdEncoder:
@@ -33,14 +34,24 @@ class IdEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode new words and remember them."""
-        groups = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
-        for group, found in zip(groups, self.library.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+        # Marks after letters are tokens of their own, so such a word is put together from the two.
+        marked = {w: s for w in words if (s := w.rstrip(MARKS)) != w and s.isalpha()}
+        new = {w for w in words if w not in marked}
+        new.update(s for s in marked.values() if s not in self.known)
+        new.update({w[len(s):] for w, s in marked.items()}.difference(self.known))
+        ordered = list(new)
+        for first in range(0, len(ordered), JOINED):
+            group = ordered[first:first + JOINED]
+            # One group at a time: what the library returns is many times larger than the ids.
+            found = self.library.encode(" ".join(group), add_special_tokens=False)
             ends = np.cumsum([len(w) + 1 for w in group])
             starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
             cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
             ids = np.array(found.ids, "<u4").tobytes()
             self.known.update(zip(group, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-        self.size += sum(map(len, words))
+        for word, stem in marked.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
+        self.size += sum(map(len, new)) + sum(map(len, marked))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, little-endian, 32 bits each."""
